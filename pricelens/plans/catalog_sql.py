@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+_WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
 CATALOG_TOTALS_SQL = """
 SELECT (SELECT count(*) FROM job_records) AS total_jobs, count(*) AS total_files,
   coalesce(sum(coalesce(rows, 0)), 0)::BIGINT AS total_rows
@@ -81,3 +83,22 @@ STATED_RESULTS = {
     "reconcile_catalog": RECONCILE_CATALOG_SQL,
     "validate_shape": VALIDATE_SHAPE_SQL,
 }
+
+SAVE_DATASET_SQL = f"""
+WITH per_ds AS (
+  SELECT dataset_id, count(DISTINCT row_order) AS n_rows, list(DISTINCT komoditas ORDER BY komoditas) AS commodities
+  FROM price_cells GROUP BY dataset_id
+)
+SELECT p.dataset_id, d.name, p.n_rows, len(p.commodities)::INTEGER AS commodity_count, p.commodities,
+  CASE WHEN d.provinsi IS NULL OR trim(d.provinsi, {_WS}) = '' THEN 'Unknown' ELSE trim(d.provinsi, {_WS}) END
+    AS province
+FROM per_ds p LEFT JOIN datasets d ON d.id = p.dataset_id"""
+
+LOAD_DATASET_SQL = """
+SELECT DISTINCT dataset_id, row_order, komoditas, name, level, period_label, cell FROM price_cells
+WHERE dataset_id IN (SELECT id FROM datasets)"""
+
+STATED_RESULTS.update({
+    "save_dataset": SAVE_DATASET_SQL,
+    "load_dataset": LOAD_DATASET_SQL,
+})
