@@ -21,9 +21,14 @@ _MONTHLY = r"^([A-Za-z]{3}) (\d{4})$"
 _DAILY = r"^(\d{2})/(\d{2})/(\d{4})$"
 _PREFIX = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
-LABEL_PERIODS_CTE = f"""
+def label_periods_cte(source: str) -> str:
+    """CTEs ending in ``labels(period_label, period, t)`` for the labels of ``source``."""
+    return LABEL_PERIODS_TEMPLATE.replace("__SOURCE__", source)
+
+
+LABEL_PERIODS_TEMPLATE = f"""
 label_text AS (
-  SELECT period_label, trim(period_label, {_WS}) AS t FROM (SELECT DISTINCT period_label FROM price_cells)
+  SELECT period_label, trim(period_label, {_WS}) AS t FROM (SELECT DISTINCT period_label FROM __SOURCE__)
 ),
 label_parts AS (
   SELECT period_label, t,
@@ -48,16 +53,20 @@ labels AS (
   FROM label_parts
 )"""
 
+# The number read from a cell's numeric prefix, and whether the cell is missing.
+NUMBER_SQL = (f"CASE WHEN regexp_extract(replace({{c}}, ',', ''), '{_PREFIX}', 1) <> '' "
+              f"THEN TRY_CAST(regexp_extract(replace({{c}}, ',', ''), '{_PREFIX}', 1) AS DOUBLE) END")
+MISSING_SQL = f"({{c}} IS NULL OR trim({{c}}, {_WS}) IN ('', '-'))"
+
+LABEL_PERIODS_CTE = LABEL_PERIODS_TEMPLATE.replace("__SOURCE__", "price_cells")
+
 CLEAN_CELLS_CTE = f"""
 cells AS (
   SELECT DISTINCT dataset_id, row_order, komoditas, name, level, period_label, cell FROM price_cells
 ),
 {LABEL_PERIODS_CTE},
 numbered AS (
-  SELECT c.*, l.period,
-    CASE WHEN regexp_extract(replace(c.cell, ',', ''), '{_PREFIX}', 1) <> ''
-      THEN TRY_CAST(regexp_extract(replace(c.cell, ',', ''), '{_PREFIX}', 1) AS DOUBLE) END AS number,
-    (c.cell IS NULL OR trim(c.cell, {_WS}) IN ('', '-')) AS missing
+  SELECT c.*, l.period, {NUMBER_SQL.format(c="c.cell")} AS number, {MISSING_SQL.format(c="c.cell")} AS missing
   FROM cells c LEFT JOIN labels l USING (period_label)
 ),
 clean0 AS (
