@@ -53,8 +53,11 @@ def label_periods(cells: DataFrame) -> DataFrame:
     Labels are few (bounded by the calendar and the label forms), so each is
     parsed once here instead of once per cell.
     """
-    labels = cells.select("period_label").distinct()
-    return labels.select("period_label", parse_period("period_label").alias("period"))
+    labels = cells.groupBy("period_label").agg(F.count(F.lit(1)).alias("_n"))
+    # Tying the parse to the aggregate's count (always positive) keeps a
+    # filter on the period above the aggregate, so it parses distinct labels
+    # instead of being pushed down to every cell.
+    return labels.select("period_label", F.when(F.col("_n") > 0, parse_period("period_label")).alias("period"))
 
 
 def with_periods(cells: DataFrame) -> DataFrame:
@@ -62,11 +65,23 @@ def with_periods(cells: DataFrame) -> DataFrame:
     return lookup_join(cells, label_periods(cells), "period_label", "left")
 
 
+def distinct_numbered_cells(cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Distinct cells with ``_number``, the number read from the cell text.
+
+    The number is computed inside the de-duplicating aggregate (identical
+    rows share it, so ``max`` is exact). That runs it once per distinct cell,
+    after the shuffle on every task, and keeps filters on the price from
+    being pushed, together with the parsing, in front of the shuffle.
+    """
+    cols = [*CELL_COLUMNS, *(extra or [])]
+    return (cells.select(*cols)
+            .repartition(*WIDE_ROW)
+            .groupBy(*cols)
+            .agg(F.max(parse_price_number("cell")).alias("_number")))
+
+
 def _with_prices(d: DataFrame) -> DataFrame:
-    # The number is computed once in its own projection and reused by both
-    # the price and the reason.
-    step = d.withColumn("_number", parse_price_number("cell"))
-    return (step.withColumn("price", price_from_number("cell", "_number"))
+    return (d.withColumn("price", price_from_number("cell", "_number"))
             .withColumn("reason", reason_from_number("cell", "_number"))
             .drop("_number"))
 
@@ -78,7 +93,7 @@ def clean_cells(cells: DataFrame) -> DataFrame:
     Columns a caller does not use are pruned by the optimizer, including the
     window that derives the wide row's level.
     """
-    d = distinct_cells(with_periods(cells.select(*CELL_COLUMNS)), ["period"])
+    d = distinct_numbered_cells(with_periods(cells.select(*CELL_COLUMNS)), ["period"])
     out = _with_prices(d).select(
         *CELL_COLUMNS, "price", "reason", "period",
         wide_row_level("level").alias("row_level"),
@@ -89,7 +104,7 @@ def clean_cells(cells: DataFrame) -> DataFrame:
 
 def clean_prices(cells: DataFrame) -> DataFrame:
     """Every distinct cell read as a number, with the reason it was rejected."""
-    return _with_prices(distinct_cells(cells)).select(*CELL_COLUMNS, "price", "reason")
+    return _with_prices(distinct_numbered_cells(cells)).select(*CELL_COLUMNS, "price", "reason")
 
 
 def rejected_cells(cleaned: DataFrame) -> DataFrame:
@@ -123,5 +138,5 @@ def parse_periods(cells: DataFrame) -> DataFrame:
 
 def unparsed_labels(cells: DataFrame) -> DataFrame:
     """Report of labels without a period, with how many cells carry each."""
-    return (cells.groupBy("period_label").agg(F.count(F.lit(1)).alias("n_cells"))
-            .where(parse_period("period_label").isNull()))
+    counted = cells.groupBy("period_label").agg(F.count(F.lit(1)).alias("n_cells"))
+    return counted.where(F.when(F.col("n_cells") > 0, parse_period("period_label")).isNull())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import is_national, parse_period, trim_ws
-from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells
+from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells, with_periods
 
 PREVIEW_ROWS = 50
 REGION_LIMIT = 10
@@ -93,7 +93,7 @@ def filter_scope(cells: DataFrame, start: dt.date, end: dt.date,
     scoped = cells.where(pre)
     if regions:
         scoped = scoped.where(trim_ws("name").isin(list(regions)))
-    with_period = distinct_cells(scoped).withColumn("period", parse_period("period_label"))
+    with_period = distinct_cells(with_periods(scoped), ["period"])
     return with_period.where(F.col("period").between(F.lit(start), F.lit(end)))
 
 
@@ -109,6 +109,19 @@ def ordered_labels(cells: DataFrame) -> list[str]:
     return [r["period_label"] for r in labels.toLocalIterator()]
 
 
+def wide_from_long(long: DataFrame, keys: list[str], labels: list[str],
+                   label_col: str = "period_label", value_col: str = "cell") -> DataFrame:
+    """One row per ``keys`` with one column per label, from long (key, label, value) rows.
+
+    Each wide row gathers its cells into one label -> value map (bounded by
+    the number of labels) and the columns are plain map lookups, so the
+    width costs a projection rather than one aggregate buffer per label.
+    """
+    rows = long.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(label_col, value_col))).alias("_cells"))
+    return rows.select(*keys, *[F.try_element_at("_cells", F.lit(lab)).alias(lab) for lab in labels])
+
+
 def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """The wide export layout: one row per wide row, one column per period label.
 
@@ -116,14 +129,13 @@ def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     ``level``, then the labels in date order holding the raw cell text.
     """
     labels = ordered_labels(cells) if labels is None else labels
-    return (distinct_cells(cells)
-            .groupBy("dataset_id", "row_order",
-                     F.col("komoditas").alias("Komoditas"), "name")
-            .pivot("period_label", labels)
-            .agg(F.first("cell"))
-            .join(distinct_cells(cells).groupBy("dataset_id", "row_order")
-                  .agg(F.max("level").alias("level")), ["dataset_id", "row_order"])
-            .select("dataset_id", "row_order", "Komoditas", "name", "level", *labels))
+    distinct = distinct_cells(cells)
+    rows = (distinct.groupBy("dataset_id", "row_order")
+            .agg(F.first("komoditas").alias("Komoditas"), F.first("name").alias("name"),
+                 F.max("level").alias("level"),
+                 F.map_from_entries(F.collect_list(F.struct("period_label", "cell"))).alias("_cells")))
+    return rows.select("dataset_id", "row_order", "Komoditas", "name", "level",
+                       *[F.try_element_at("_cells", F.lit(lab)).alias(lab) for lab in labels])
 
 
 def unpivot_wide(wide: DataFrame, labels: list[str]) -> DataFrame:
