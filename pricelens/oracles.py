@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, and a comparer.
+"""SQL statements of job results, in DuckDB's dialect, and a comparer.
 
 Each ``*_sql`` module beside a plans module states, over the stored tables
 registered as views under their own names, what the job of each name

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`pricelens.plans.catalog`."""
+"""SQL (DuckDB dialect) stating the results of the jobs in :mod:`pricelens.plans.catalog`."""
 
 from __future__ import annotations
 

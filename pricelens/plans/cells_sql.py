@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`pricelens.plans.cells`.
+"""SQL (DuckDB dialect) stating the results of the jobs in :mod:`pricelens.plans.cells`.
 
 Every statement reads ``price_cells`` as a view and states the job's
 result independently of the Spark plan: the same cleaning rules written as
@@ -103,6 +103,10 @@ SELECT period_label, period,
         WHEN regexp_matches(t, '{_DAILY}') THEN 1 END)::INTEGER AS grain
 FROM labels"""
 
+UNPARSED_LABELS_SQL = f"""WITH {LABEL_PERIODS_CTE}
+SELECT c.period_label, count(*) AS n_cells FROM price_cells c JOIN labels l USING (period_label)
+WHERE l.period IS NULL GROUP BY c.period_label"""
+
 SPLIT_LEVELS_SQL = """
 SELECT dataset_id, row_order, any_value(komoditas) AS komoditas, any_value(name) AS name,
   max(level) AS level,
@@ -413,6 +417,7 @@ STATED_RESULTS = {
     "clean_prices": CLEAN_PRICES_SQL,
     "price_reject_report": PRICE_REJECT_REPORT_SQL,
     "parse_periods": PARSE_PERIODS_SQL,
+    "unparsed_labels": UNPARSED_LABELS_SQL,
     "split_levels": SPLIT_LEVELS_SQL,
     "rows_per_commodity": ROWS_PER_COMMODITY_SQL,
     "distinct_commodities": DISTINCT_COMMODITIES_SQL,
