@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import trim_ws
 from pricelens.operators.cleaning import clean_cells
 
 # Thresholds of the disparity flags, in percent of the first region's mean.
@@ -215,19 +214,27 @@ def national_top_movers(clean: DataFrame, k: int = 3) -> DataFrame:
 
 
 def analyze_cells(cells: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's six analyses over the given cells, sharing one cleaning plan."""
+    """The dashboard's six analyses over the given cells, sharing one cleaning.
+
+    The cleaned cells are checkpointed once (to the session's checkpoint
+    folder, which is shared storage on a cluster), so the six analyses read
+    them instead of each cleaning the raw cells again.
+    """
     from pricelens.operators.regression import forecast, trend_fit
+    from pricelens.session import checkpoint_root
 
-    clean = clean_cells(cells)
+    checkpoint_root(cells.sparkSession)
+    clean = clean_cells(cells).checkpoint(eager=True)
+    fits = trend_fit(clean)
     changes = price_change(clean)
     means = region_means(clean)
     return {
         "movers": top_movers(changes),
         "index": price_index(clean),
-        "trends": trend_fit(clean),
+        "trends": fits,
         "disparity": disparity_matrix(means),
         "averages": commodity_average(clean),
-        "forecast": forecast(trend_fit(clean)),
+        "forecast": forecast(fits),
     }
 
 
@@ -235,5 +242,5 @@ __all__ = [
     "analyze_cells", "commodity_average", "commodity_average_last_row", "dataset_period_bounds",
     "disparity_matrix", "national_top_movers", "price_change", "price_distribution_quantiles",
     "price_index", "price_index_headline", "region_means", "resample_prices", "rollup_regions",
-    "top_movers", "trim_ws",
+    "top_movers",
 ]
