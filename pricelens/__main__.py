@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m pricelens <job> <tables_root> <output_path> [--master local[8]]
+    python -m pricelens <job> <tables_root> <output_path> [--master local[8]] [--overwrite]
     python -m pricelens --list
 """
 
@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
     parser.add_argument("--list", action="store_true", help="list the job names")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list or not args.job:
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"pricelens-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.tables_root).write.mode("overwrite").parquet(args.output)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    jobs[args.job](spark, args.tables_root).write.mode(mode).parquet(args.output)
     return 0
 
 

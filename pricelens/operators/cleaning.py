@@ -115,7 +115,7 @@ def rejected_cells(cleaned: DataFrame) -> DataFrame:
 def write_quarantine(cleaned: DataFrame, path: str) -> None:
     """Store rejected cells under ``path``, one folder per reason."""
     (rejected_cells(cleaned)
-     .write.mode("overwrite").partitionBy("reason").parquet(path))
+     .write.mode("errorifexists").partitionBy("reason").parquet(path))
 
 
 def price_reject_report(cells: DataFrame) -> DataFrame:

@@ -84,13 +84,13 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
                        store_root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run the whole ingest into ``store_root`` and return the stored price table."""
     root = store_root.rstrip("/")
-    dims.validate_requests(requests).write.mode("overwrite").parquet(f"{root}/requests_validated")
+    dims.validate_requests(requests).write.mode("errorifexists").parquet(f"{root}/requests_validated")
 
     raw, invalid = reply_cells(fetches)
     # Reply bodies are parsed once: the raw cells are staged, and the
     # quarantine and the price table both read the staged copy.
     staged = f"{root}/_raw_cells"
-    raw.write.mode("overwrite").parquet(staged)
+    raw.write.mode("errorifexists").parquet(staged)
     cells = typed_cells(spark.read.parquet(staged))
 
     rejected = (cells.where(F.col("reason").isNotNull())
@@ -100,18 +100,18 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
                     F.lit(None).cast("string").alias("period_label"), F.lit(None).cast("string").alias("cell"),
                     "reason")
      .unionByName(rejected)
-     .write.mode("overwrite").partitionBy("reason").parquet(f"{root}/quarantine"))
+     .write.mode("errorifexists").partitionBy("reason").parquet(f"{root}/quarantine"))
 
     prices = (cells.where(F.col("period").isNotNull())
               .withColumn("dataset_id", F.col("request_id").cast("string"))
               .withColumn("bucket", bucket_of("dataset_id", buckets)))
     (prices.hint("rebalance", "bucket", "commodity")
      .sortWithinPartitions("dataset_id", "comcat_id", "row_order", "period")
-     .write.mode("overwrite").partitionBy("bucket", "commodity").parquet(f"{root}/prices"))
+     .write.mode("errorifexists").partitionBy("bucket", "commodity").parquet(f"{root}/prices"))
     stored = spark.read.parquet(f"{root}/prices")
 
-    catalog_entries(stored, requests, provinces).write.mode("overwrite").parquet(f"{root}/catalog/version=1")
-    fx.ingest_summary(requests, fetches).write.mode("overwrite").parquet(f"{root}/ingest_summary")
+    catalog_entries(stored, requests, provinces).write.mode("errorifexists").parquet(f"{root}/catalog/version=1")
+    fx.ingest_summary(requests, fetches).write.mode("errorifexists").parquet(f"{root}/ingest_summary")
     return stored.select(*PRICE_COLUMNS)
 
 

@@ -23,7 +23,7 @@ def save_dataset_job(spark: SparkSession, root: str, target: str | None = None)
 def load_dataset_job(spark: SparkSession, root: str, errors: str | None = None) -> DataFrame:
     """Cells of every catalogued dataset; catalogued ids without cells are written as errors."""
     loaded, missing = st.load_cells(read_table(spark, root, "price_cells"), read_table(spark, root, "datasets"))
-    missing.write.mode("overwrite").parquet(errors or run_folder(spark, "load-errors"))
+    missing.write.mode("errorifexists").parquet(errors or run_folder(spark, "load-errors"))
     return loaded
 
 
@@ -32,7 +32,7 @@ def export_workbooks_job(spark: SparkSession, root: str, target: str | None = No
     out = target or run_folder(spark, "workbooks")
     manifest, refused = wb.export_workbooks(read_table(spark, root, "price_cells"), out)
     manifest_path = f"{out.rstrip('/')}/_manifest"
-    manifest.write.mode("overwrite").parquet(manifest_path)
-    refused.write.mode("overwrite").parquet(f"{out.rstrip('/')}/_refused")
+    manifest.write.mode("errorifexists").parquet(manifest_path)
+    refused.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_refused")
     return (spark.read.parquet(manifest_path)
             .select("dataset_id", "sheet_index", "sheet_name", "n_rows", "n_columns"))
