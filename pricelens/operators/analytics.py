@@ -241,6 +241,49 @@ def analyze_cells(cells: DataFrame) -> dict[str, DataFrame]:
 __all__ = [
     "analyze_cells", "commodity_average", "commodity_average_last_row", "dataset_period_bounds",
     "disparity_matrix", "national_top_movers", "price_change", "price_distribution_quantiles",
-    "price_index", "price_index_headline", "region_means", "resample_prices", "rollup_regions",
+    "price_index", "price_index_headline", "price_volatility", "region_means", "regional_spread", "resample_prices", "rollup_regions",
     "top_movers",
 ]
+
+
+def price_volatility(clean: DataFrame) -> DataFrame:
+    """How unstable each commodity's national price was, per calendar year.
+
+    Monthly national means (valid prices of national rows, all datasets)
+    per commodity; per commodity and year with at least 3 such months:
+    their mean, population standard deviation and coefficient of variation
+    (deviation / mean * 100), plus the months counted.
+    """
+    monthly = (_valid(clean).where(F.col("is_national"))
+               .groupBy("komoditas", F.trunc("period", "month").alias("month"))
+               .agg(F.avg("price").alias("mean_price")))
+    yearly = (monthly.groupBy("komoditas", F.year("month").alias("year"))
+              .agg(F.count(F.lit(1)).alias("n_months"), F.avg("mean_price").alias("mean_price"),
+                   F.stddev_pop("mean_price").alias("sd_price"))
+              .where(F.col("n_months") >= 3))
+    return yearly.select("komoditas", "year", F.col("n_months").cast("int").alias("n_months"), "mean_price",
+                         "sd_price", (F.col("sd_price") / F.col("mean_price") * 100.0).alias("cv_pct"))
+
+
+def regional_spread(clean: DataFrame) -> DataFrame:
+    """Per commodity and month, the cheapest and dearest regency and the spread between them.
+
+    Regency means are the mean valid price of level-2 rows per (commodity,
+    month, trimmed regency name) over all datasets. Months with at least two
+    regencies give one row: the cheapest (lowest mean, ties to the smaller
+    name) and the dearest (highest mean, ties to the larger name), their
+    means and ``spread_pct`` = (max - min) / min * 100.
+    """
+    means = (_valid(clean).where(F.col("row_level") == 2)
+             .groupBy("komoditas", F.trunc("period", "month").alias("month"), "region")
+             .agg(F.avg("price").alias("mean_price")))
+    ends = (means.groupBy("komoditas", "month")
+            .agg(F.count(F.lit(1)).alias("n_regions"),
+                 F.min(F.struct("mean_price", "region")).alias("lo"),
+                 F.max(F.struct("mean_price", "region")).alias("hi"))
+            .where(F.col("n_regions") >= 2))
+    return ends.select("komoditas", "month", F.col("n_regions").cast("int").alias("n_regions"),
+                       F.col("lo.region").alias("cheapest"), F.col("lo.mean_price").alias("min_price"),
+                       F.col("hi.region").alias("dearest"), F.col("hi.mean_price").alias("max_price"),
+                       ((F.col("hi.mean_price") - F.col("lo.mean_price")) / F.col("lo.mean_price") * 100.0)
+                       .alias("spread_pct"))

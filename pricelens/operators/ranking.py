@@ -26,6 +26,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     """
     if df.limit(single_task_rows + 1).count() <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    from pricelens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     n_parts = max(df.rdd.getNumPartitions(), 1)
     ordered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                .checkpoint(eager=True))

@@ -131,6 +131,16 @@ def national_top_movers_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.national_top_movers(_clean(spark, root))
 
 
+def price_volatility_job(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly coefficient of variation of each commodity's monthly national price."""
+    return analytics.price_volatility(_clean(spark, root))
+
+
+def regional_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest and dearest regency per commodity and month, and the spread between them."""
+    return analytics.regional_spread(_clean(spark, root))
+
+
 def trend_fit_job(spark: SparkSession, root: str) -> DataFrame:
     return regression.trend_fit(_clean(spark, root))
 

@@ -413,6 +413,31 @@ SELECT dataset_id, komoditas, region_a, region_b, n_shared::INTEGER AS n_shared,
   CASE WHEN sa <> 0 AND sb <> 0 THEN cov / (sa * sb) END AS correlation
 FROM stats"""
 
+PRICE_VOLATILITY_SQL = _with("""
+, monthly AS (
+  SELECT komoditas, date_trunc('month', period)::DATE AS month, avg(price) AS mean_price
+  FROM valid WHERE is_national GROUP BY ALL
+)
+SELECT komoditas, year(month)::INTEGER AS year, count(*)::INTEGER AS n_months, avg(mean_price) AS mean_price,
+  stddev_pop(mean_price) AS sd_price, stddev_pop(mean_price) / avg(mean_price) * 100.0 AS cv_pct
+FROM monthly GROUP BY komoditas, year(month) HAVING count(*) >= 3""")
+
+REGIONAL_SPREAD_SQL = _with("""
+, means AS (
+  SELECT komoditas, date_trunc('month', period)::DATE AS month, region, avg(price) AS mean_price
+  FROM valid WHERE row_level = 2 GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY komoditas, month ORDER BY mean_price ASC, region ASC) AS lo_rank,
+    row_number() OVER (PARTITION BY komoditas, month ORDER BY mean_price DESC, region DESC) AS hi_rank,
+    count(*) OVER (PARTITION BY komoditas, month) AS n_regions
+  FROM means
+)
+SELECT l.komoditas, l.month, l.n_regions::INTEGER AS n_regions, l.region AS cheapest, l.mean_price AS min_price,
+  h.region AS dearest, h.mean_price AS max_price, (h.mean_price - l.mean_price) / l.mean_price * 100.0 AS spread_pct
+FROM ranked l JOIN ranked h ON l.komoditas = h.komoditas AND l.month = h.month
+WHERE l.lo_rank = 1 AND h.hi_rank = 1 AND l.n_regions >= 2""")
+
 STATED_RESULTS = {
     "clean_prices": CLEAN_PRICES_SQL,
     "price_reject_report": PRICE_REJECT_REPORT_SQL,
@@ -435,6 +460,8 @@ STATED_RESULTS = {
     "resample_prices": RESAMPLE_PRICES_SQL,
     "rollup_regions": ROLLUP_REGIONS_SQL,
     "national_top_movers": NATIONAL_TOP_MOVERS_SQL,
+    "price_volatility": PRICE_VOLATILITY_SQL,
+    "regional_spread": REGIONAL_SPREAD_SQL,
     "trend_fit": TREND_FIT_SQL,
     "forecast": FORECAST_SQL,
     "forecast_backtest": FORECAST_BACKTEST_SQL,
