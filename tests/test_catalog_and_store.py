@@ -1,4 +1,4 @@
-"""Catalog statistics, the dataset store and workbooks, on rows built here."""
+"""Catalog statistics, the dataset store and workbooks, on rows made up for the test."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""The small wide grid with hand-worked answers for every dashboard analysis.
+"""The small wide grid (prices made up for the test) with hand-worked answers for every dashboard analysis.
 
 The labels sort differently as text and as dates (April before February as
 text), so any text ordering of periods shows up as a wrong answer.

@@ -1,4 +1,4 @@
-"""Listings and requests with hand-built odd rows."""
+"""Listings and requests with hand-built odd rows; the names, ids and dates are made up for the test."""
 
 import datetime as dt
 
