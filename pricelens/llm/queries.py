@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.language import fit_language_model, held_out, identify_language
 from pricelens.llm.packing import pack_documents
+from pricelens.llm.passages import remove_repeats
 from pricelens.llm.quality import fit_grade_model, grade_documents
 from pricelens.llm.sentencepieces import decode_pieces, encode_pieces
 from pricelens.llm.simhash import near_duplicates
@@ -42,6 +43,11 @@ def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and a checksum of the rest."""
+    return remove_repeats(read_table(spark, root, "documents"), length=100).drop("kept")
+
+
 def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, learned from four fifths of the labelled documents."""
     docs = read_table(spark, root, "documents")
