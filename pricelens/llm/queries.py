@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.language import fit_language_model, held_out, identify_language
+from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.passages import remove_repeats
 from pricelens.llm.quality import fit_grade_model, grade_documents
 from pricelens.llm.sentencepieces import decode_pieces, encode_pieces
 from pricelens.llm.simhash import near_duplicates
+from pricelens.llm.small_worlds import near_duplicate_vectors
 from pricelens.llm.url_filter import filter_urls, fit_url_model, matching_rule, url_host, url_path
 from pricelens.sources.tables import read_table
 
@@ -43,6 +45,17 @@ def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def near_duplicate_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's links of cosine 0.95 or more and its group of near-duplicates."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"), min_cosine=0.95)
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    rows = read_table(spark, root, "embeddings")
+    return nearest_vectors(rows, rows.where("vec_id % 20 = 0"), top=20)
+
+
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier text of 100 bytes or more, and a checksum of the rest."""
     return remove_repeats(read_table(spark, root, "documents"), length=100).drop("kept")

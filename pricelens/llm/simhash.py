@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import settled, utf8, whole_groups
-from pricelens.llm.components import connected_components
+from pricelens.llm.components import connected_components, merge_links
 
 BITS = 64
 FANOUT = 8
@@ -118,19 +118,6 @@ class GrayIndex:
             yield query, node
 
 
-def merge_links(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the sets of linked members; ``root`` names each member's set by one of its members."""
-    while True:
-        x, y = root[a], root[b]
-        apart = x != y
-        if not apart.any():
-            return root
-        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (up := root[root]).tobytes() != root.tobytes():
-            root = up
-
-
 def _key_masks(max_bits: int) -> list[int]:
     """Bit masks of which any two codes within ``max_bits`` agree on at least one.
 
