@@ -11,8 +11,10 @@ themselves are numbered and placed by Spark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +28,46 @@ from pricelens.llm.tokens import WordEncoder
 END_ID = 0
 
 
+#: Words that need no normalising and split at most before a last mark.
+PLAIN = re.compile(rb"[a-z]+[.,]?")
+PROBES = [b"a", b"the", b"zqxv", b"sequences", b"documents.", b"internationalisation,"]
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
     """Ids by a tokenizer that drops white space, without special tokens added; words are UTF-8 bytes.
 
+    Plain words go straight to the tokenizer's model, if that gives the same ids.
     A Python worker keeps the encoder, with the words it knows, for its next tasks.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    model_ids = tokenizer.model.tokenize
+
+    def plain_ids(word: bytes) -> list[int]:
+        text = word.decode()
+        parts = (text,) if text[-1] not in ".," else (text[:-1], text[-1])
+        return [token.id for part in parts for token in model_ids(part)]
+
+    direct = all(plain_ids(w) == tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in PROBES)
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [direct and PLAIN.fullmatch(w) is not None for w in words]
+        found = [plain_ids(w) for w, p in zip(words, plain, strict=True) if p]
+        ids = [np.fromiter(chain.from_iterable(found), np.uint32)]
+        places = [np.repeat(np.flatnonzero(plain), [len(x) for x in found])]
+        others = np.flatnonzero(~np.array(plain))
         # Slices bound the memory that the library's results take.
-        ids, places = [], []
-        for at in range(0, len(words), 20_000):
-            texts = [w.decode("utf-8", "replace") for w in words[at:at + 20_000]]
-            done = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        for at in range(0, len(others), 20_000):
+            part = others[at:at + 20_000]
+            done = tokenizer.encode([words[i].decode("utf-8", "replace") for i in part], is_pretokenized=True,
+                                    add_special_tokens=False)
             ids.append(np.array(done.ids, np.uint32))
-            places.append(np.array(done.word_ids, np.int64) + at)
-        return np.concatenate(ids), np.concatenate(places)
+            places.append(part[np.array(done.word_ids, np.int64)])
+        ids, places = np.concatenate(ids), np.concatenate(places).astype(np.int64)
+        order = np.argsort(places, kind="stable")
+        return ids[order], places[order]
 
     return WordEncoder(encode)
 

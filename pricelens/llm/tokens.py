@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 
 #: Distinct words whose ids a worker keeps before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
