@@ -30,7 +30,7 @@ PART = 1 << 24
 FREQUENT = 2_000
 MAX_FREQUENT = 500_000
 #: Runs searched in one suffix index at least; runs with one anchor stay together.
-INDEXED = 15_000
+INDEXED = 8_000
 MARKS = "key long, doc_id long, start long, count int"
 
 
