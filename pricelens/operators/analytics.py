@@ -171,19 +171,21 @@ def rollup_regions(clean: DataFrame) -> DataFrame:
 QUANTILE_PROBES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
-def price_distribution_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Five approximate quantiles of valid prices per commodity and region, over all datasets.
+def price_distribution_quantiles(clean: DataFrame) -> DataFrame:
+    """Five quantiles of valid prices per commodity and region, over all datasets.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so a very
-    large group is summarised map-side instead of being gathered in one task.
+    Prices are counted per value first, so a large group is reduced before it
+    moves, and ranks come from running sums of the counts: the answers are
+    observed prices and do not depend on how the rows are partitioned.
     """
-    qs = F.percentile_approx("price", list(QUANTILE_PROBES), accuracy)
-    agg = (clean.where(F.col("price").isNotNull())
-           .groupBy("komoditas", "region")
-           .agg(F.count("price").alias("n_prices"), qs.alias("q")))
-    return agg.select("komoditas", "region", "n_prices",
-                      *[F.col("q")[i].alias(name) for i, name in
-                        enumerate(["q05", "q25", "q50", "q75", "q95"])])
+    group = Window.partitionBy("komoditas", "region")
+    counts = (clean.where(F.col("price").isNotNull()).groupBy("komoditas", "region", "price").agg(F.count("*").alias("n"))
+              .withColumn("rank", F.sum("n").over(group.orderBy("price")))
+              .withColumn("total", F.sum("n").over(group)))
+    return counts.groupBy("komoditas", "region").agg(
+        F.max("total").alias("n_prices"),
+        *[F.min(F.when(F.col("rank") >= q * F.col("total"), F.col("price"))).alias(f"q{100 * q:02.0f}")
+          for q in QUANTILE_PROBES])
 
 
 def national_top_movers(clean: DataFrame, k: int = 3) -> DataFrame:

@@ -53,9 +53,14 @@ def popular_provinces(datasets: DataFrame) -> DataFrame:
     return global_rank(province_counts(datasets), [F.col("n_datasets").desc(), F.col("provinsi").asc()])
 
 
+#: A date, with or without a time, and without a zone.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+
+
 def list_datasets(datasets: DataFrame) -> DataFrame:
     """The storage listing: newest first, undated last, ties by id."""
-    listed = datasets.select("id", "name", F.col("timestamp").try_cast("timestamp_ntz").alias("created_at"),
+    created = F.when(F.col("timestamp").rlike(ISO_DATE_TIME), F.col("timestamp").try_cast("timestamp_ntz"))
+    listed = datasets.select("id", "name", created.alias("created_at"),
                              "rows", "komoditas_count", "provinsi")
     ranked = global_rank(listed, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], "position")
     return ranked.select("id", "name", "created_at", "rows", "komoditas_count", "provinsi", "position")

@@ -1,11 +1,11 @@
 """Incremental ingest of landed fetch replies into the stored price table.
 
-Landed fetch-log files are read as a stream. Each fetch id is kept once:
-copies are dropped within a watermark on ``landed_at`` (the stream arrives in
-landing order, so the state only holds recent ids). Status-200 replies are
-unwrapped and their cells typed exactly as the batch ingest does; invalid
-bodies go to a quarantine. Each micro-batch writes its prices and its
-quarantine under folders named by the batch id.
+Landed fetch-log files are read as a stream. Each fetch id is kept once,
+however late it or a copy of it lands: a batch leaves out the ids that earlier
+batches have stored. Status-200 replies are unwrapped and their cells typed
+exactly as the batch ingest does; invalid bodies go to a quarantine. Each
+micro-batch writes its prices, its quarantine and then its ids under folders
+named by the batch id, so a batch that is run again replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -16,25 +16,31 @@ from pyspark.sql import functions as F
 from pricelens.functions import parse_period, trim_ws
 from pricelens.functions.prices import parse_price_number, price_from_number
 from pricelens.operators import fetches as fx
+from pricelens.sources import fs
 from pricelens.streaming.common import run_available
 
 FETCH_SCHEMA = ("fetch_id bigint, request_id bigint, comcat_id string, commodity string, attempt int, "
                 "fetched_at timestamp_ntz, landed_at timestamp_ntz, http_status int, error string, body string")
-DEDUP_DELAY = "7 days"
 STREAM_COLUMNS = ["fetch_id", "request_id", "comcat_id", "commodity", "row_order", "region", "level",
                   "period_label", "period", "price"]
 
 
 def landed_fetches(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of fetch attempts, each fetch id once."""
+    """The landing folder as a stream of fetch attempts."""
     reader = spark.readStream.schema(FETCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the landing time is used as event time.
-    return (reader.parquet(landing)
-            .withColumn("landed_event", F.col("landed_at").cast("timestamp"))
-            .withWatermark("landed_event", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["fetch_id"]))
+    return reader.parquet(landing)
+
+
+def new_fetches(batch: DataFrame, batch_id: int, ids_folder: str) -> DataFrame:
+    """The batch's fetches, each id once, without those that earlier batches have stored."""
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(["fetch_id"])
+    if not fs.exists(spark, ids_folder):
+        return once
+    stored = spark.read.schema("fetch_id bigint, batch_id bigint").parquet(ids_folder)
+    return once.join(stored.where(F.col("batch_id") < batch_id), "fetch_id", "left_anti")
 
 
 def stream_cells(replies: DataFrame) -> DataFrame:
@@ -56,13 +62,14 @@ def incremental_ingest(spark: SparkSession, landing: str, output: str, checkpoin
     out = output.rstrip("/")
     stream = landed_fetches(spark, landing, max_files_per_trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(landed: DataFrame, batch_id: int) -> None:
+        batch = new_fetches(landed, batch_id, f"{out}/ids").persist()
         try:
             stream_cells(batch).write.mode("overwrite").parquet(f"{out}/prices/batch_id={batch_id}")
             invalid = (fx.with_records(batch.where(F.col("http_status") == 200)).where(~F.col("valid_json"))
                        .select("fetch_id", "request_id", "comcat_id", F.lit("invalid_json").alias("reason")))
             invalid.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            batch.select("fetch_id").write.mode("overwrite").parquet(f"{out}/ids/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -72,12 +72,18 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def stream_ingest_summary(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> None:
-    """Bring every touched request's summary up to date with what has landed."""
+                          max_files_per_trigger: int | None = None, requests: DataFrame | None = None) -> None:
+    """Bring every touched request's summary up to date with what has landed.
+
+    With ``requests``, attempts of requests that are not listed there are left out.
+    """
     reader = spark.readStream.schema(FETCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    facts = attempt_facts(reader.parquet(landing))
+    landed = reader.parquet(landing)
+    if requests is not None:
+        landed = landed.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    facts = attempt_facts(landed)
     summaries = facts.groupBy("request_id").applyInPandasWithState(
         _update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     run_available(summaries.writeStream.outputMode("update").foreachBatch(batch_writer(output)), checkpoint)

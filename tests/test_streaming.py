@@ -7,7 +7,7 @@ import datetime as dt
 
 from pricelens.operators import fetches as fx
 from pricelens.streaming.index import current_index, stream_price_index
-from pricelens.streaming.ingest import FETCH_SCHEMA, incremental_ingest, read_ingested
+from pricelens.streaming.ingest import FETCH_SCHEMA, incremental_ingest, new_fetches, read_ingested
 from pricelens.streaming.summary import current_summaries, stream_ingest_summary
 from tests.conftest import CELL_SCHEMA
 
@@ -43,6 +43,32 @@ def test_incremental_ingest_restarts_without_duplicates(spark, scratch):
                    (4, "Feb 2024", None, "Kota A"), (4, "Jan 2024", 1000.0, "Kota A")]
 
 
+def test_late_replies_are_stored_once(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    recent = [(1000, 10, "a", 1, 200)]
+    # Fetch 1 lands over 40 days behind fetch 1000, and then once more; fetch 1000 comes again too.
+    for wave in (recent, [(1, 10, "b", 1, 200)], [(1, 10, "b", 1, 200), *recent, (2, 10, "c", 1, 200)]):
+        spark.createDataFrame(_rows(wave), FETCH_SCHEMA).write.mode("append").parquet(landing)
+        incremental_ingest(spark, landing, out, ckpt)
+    stored = read_ingested(spark, out).groupBy("fetch_id").count().collect()
+    assert sorted((r["fetch_id"], r["count"]) for r in stored) == [(1, 2), (2, 2), (1000, 2)]
+
+
+def test_a_batch_run_again_keeps_its_fetches(spark, scratch):
+    batch = spark.createDataFrame(_rows(WAVE1), FETCH_SCHEMA)
+    spark.createDataFrame([(1,)], "fetch_id bigint").write.parquet(f"{scratch}/ids/batch_id=0")
+    spark.createDataFrame([(2,), (3,)], "fetch_id bigint").write.parquet(f"{scratch}/ids/batch_id=1")
+    again = new_fetches(batch, 1, f"{scratch}/ids")
+    assert sorted(r["fetch_id"] for r in again.collect()) == [2, 3]
+
+
+def test_stream_summary_leaves_out_unlisted_requests(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    spark.createDataFrame(_rows(WAVE1 + WAVE2), FETCH_SCHEMA).write.parquet(landing)
+    stream_ingest_summary(spark, landing, out, ckpt, requests=spark.createDataFrame([(11,)], "request_id bigint"))
+    assert [r["request_id"] for r in current_summaries(spark, out).collect()] == [11]
+
+
 def test_stream_summary_matches_batch(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for wave in (WAVE1, WAVE2):
