@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.tokens import REMEMBERED, WordEncoder
+from pricelens.llm.tokens import WordEncoder
+
+#: Distinct words that an encoder or a decoder keeps; both may run beside each other on one machine.
+REMEMBERED = 350_000
 
 MARK = "▁"
 #: Numbers that the model format uses.
@@ -151,7 +154,7 @@ def load_piece_encoder(data: bytes) -> tuple[PieceModel, WordEncoder, object]:
                 places.append(of + 5_000 * (at + n))
         return np.concatenate(ids), np.concatenate(places)
 
-    return model, WordEncoder(encode), tokenizer
+    return model, WordEncoder(encode, REMEMBERED), tokenizer
 
 
 def encode_pieces(docs: DataFrame, model_data: bytes) -> DataFrame:

@@ -23,8 +23,8 @@ class WordEncoder:
     id the place of its word in the list.
     """
 
-    def __init__(self, encode_words: Callable[[list], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
+        self.encode_words, self.remembered = encode_words, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -34,7 +34,7 @@ class WordEncoder:
 
     def _learn(self, words: set) -> None:
         new = list(words.difference(self.place))
-        if new and len(self.place) + len(new) > REMEMBERED:
+        if new and len(self.place) + len(new) > self.remembered:
             self._forget()
             new = list(words)
         if not new:
