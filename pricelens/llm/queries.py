@@ -16,7 +16,7 @@ from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.passages import remove_repeats
 from pricelens.llm.quality import fit_grade_model, grade_documents
-from pricelens.llm.sentencepieces import decode_pieces, encode_pieces
+from pricelens.llm.sentencepieces import encode_and_decode
 from pricelens.llm.simhash import near_duplicates
 from pricelens.llm.small_worlds import near_duplicate_vectors
 from pricelens.llm.url_filter import filter_urls, fit_url_model, matching_rule, url_host, url_path
@@ -92,5 +92,5 @@ def sentencepiece_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = encode_and_decode(docs, model)
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")

@@ -157,28 +157,32 @@ def load_piece_encoder(data: bytes) -> tuple[PieceModel, WordEncoder, object]:
     return model, WordEncoder(encode, REMEMBERED), tokenizer
 
 
-def encode_pieces(docs: DataFrame, model_data: bytes) -> DataFrame:
-    """``(doc_id, token_ids)`` of every row of ``docs(doc_id, text)``; a null or empty text has no ids."""
+Batches = Iterator[pa.RecordBatch]
+ENCODED = "doc_id long, token_ids array<int>"
+
+
+def _encoded(batches: Batches, model_data: bytes) -> Batches:
+    model, encoder, _ = load_piece_encoder(model_data)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            ids = encoder.encode_all([model.words(t or "") for t in part["text"].to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            flat = np.concatenate(ids).astype(np.int32)
+            yield pa.record_batch([part["doc_id"], pa.ListArray.from_arrays(ends, flat)], ["doc_id", "token_ids"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, encoder, _ = load_piece_encoder(model_data)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = encoder.encode_all([model.words(t or "") for t in part["text"].to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                flat = np.concatenate(ids).astype(np.int32)
-                yield pa.record_batch([part["doc_id"], pa.ListArray.from_arrays(ends, flat)], ["doc_id", "token_ids"])
 
+def encode_pieces(docs: DataFrame, model_data: bytes) -> DataFrame:
+    """``(doc_id, token_ids)`` of every row of ``docs(doc_id, text)``; a null or empty text has no ids."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, token_ids array<int>")
+        lambda batches: _encoded(batches, model_data), ENCODED)
 
 
 class WordDecoder:
     """Texts of ids; each distinct word's ids are decoded once."""
 
-    def __init__(self, model: PieceModel):
-        self.tokenizer, self.known = model.tokenizer(), {}
+    def __init__(self, model: PieceModel, tokenizer):
+        self.tokenizer, self.known = tokenizer, {}
         self.starts_word = np.array([p.startswith(MARK) for p, _, _ in model.pieces])
 
     def decode_all(self, texts: list[np.ndarray]) -> list[str]:
@@ -198,22 +202,37 @@ class WordDecoder:
         return ["".join(map(self.known.__getitem__, words)).removeprefix(" ") for words in split]
 
 
+@lru_cache(maxsize=1)
+def load_piece_decoder(data: bytes) -> WordDecoder:
+    model, _, tokenizer = load_piece_encoder(data)
+    return WordDecoder(model, tokenizer)
+
+
+def _decoded(batches: Batches, model_data: bytes) -> Batches:
+    decoder = load_piece_decoder(model_data)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            ids = [None if x is None else x.values.to_numpy(zero_copy_only=False) for x in part["token_ids"]]
+            texts = decoder.decode_all([np.zeros(0, np.int32) if x is None else x for x in ids])
+            yield pa.record_batch([part["doc_id"], part["token_ids"], pa.array(
+                [None if x is None else t for x, t in zip(ids, texts, strict=True)], pa.string())],
+                ["doc_id", "token_ids", "text"])
+
+
 def decode_pieces(encoded: DataFrame, model_data: bytes) -> DataFrame:
     """``(doc_id, token_ids, text)`` of every row of ``encoded(doc_id, token_ids)``.
 
     The text is the normalised one that the ids stand for; null ids give a null text.
     """
+    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(
+        lambda batches: _decoded(batches, model_data), f"{ENCODED}, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = WordDecoder(PieceModel.parse(model_data))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [None if x is None else x.values.to_numpy(zero_copy_only=False) for x in part["token_ids"]]
-                texts = decoder.decode_all([np.zeros(0, np.int32) if x is None else x for x in ids])
-                yield pa.record_batch([part["doc_id"], part["token_ids"], pa.array(
-                    [None if x is None else t for x, t in zip(ids, texts, strict=True)], pa.string())],
-                    ["doc_id", "token_ids", "text"])
 
-    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(
-        run, "doc_id long, token_ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, model_data: bytes) -> DataFrame:
+    """What ``decode_pieces(encode_pieces(docs))`` returns, with both steps in one worker.
+
+    Spark would keep two Python workers a task for the two calls, each with a model of its own.
+    """
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        lambda batches: _decoded(_encoded(batches, model_data), model_data), f"{ENCODED}, text string")

@@ -11,7 +11,7 @@ from pricelens.llm import passages
 from pricelens.llm.language import fit_language_model, identify_language
 from pricelens.llm.packing import pack_documents, packing_plan
 from pricelens.llm.quality import fit_grade_model, grade_documents
-from pricelens.llm.sentencepieces import decode_pieces, encode_pieces
+from pricelens.llm.sentencepieces import decode_pieces, encode_and_decode, encode_pieces
 from pricelens.llm.simhash import fingerprint, near_duplicates
 from pricelens.llm.suffixes import repeated_starts
 from pricelens.llm.url_filter import filter_urls, fit_url_model
@@ -174,6 +174,8 @@ def test_sentencepiece_ids_match_the_library(spark):
     assert all(list(ids[i] or []) == library.encode(t or "") for i, t in rows)
     decoded = {r.doc_id: r.text for r in decode_pieces(encoded, model).collect()}
     assert all((decoded[i] or "") == library.decode(library.encode(t or "")) for i, t in rows)
+    both = {r.doc_id: r for r in encode_and_decode(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert {i: r.token_ids for i, r in both.items()} == ids and {i: r.text for i, r in both.items()} == decoded
 
 
 def test_fixity_audit_names_damaged_records(spark):
