@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.tokens import WordEncoder
 
-#: Distinct words that an encoder or a decoder keeps; both may run beside each other on one machine.
-REMEMBERED = 350_000
-
 MARK = "▁"
 #: Numbers that the model format uses.
 UNIGRAM, BPE = 1, 2
@@ -154,7 +151,7 @@ def load_piece_encoder(data: bytes) -> tuple[PieceModel, WordEncoder, object]:
                 places.append(of + 5_000 * (at + n))
         return np.concatenate(ids), np.concatenate(places)
 
-    return model, WordEncoder(encode, REMEMBERED), tokenizer
+    return model, WordEncoder(encode), tokenizer
 
 
 Batches = Iterator[pa.RecordBatch]
@@ -178,34 +175,32 @@ def encode_pieces(docs: DataFrame, model_data: bytes) -> DataFrame:
         lambda batches: _encoded(batches, model_data), ENCODED)
 
 
-class WordDecoder:
-    """Texts of ids; each distinct word's ids are decoded once."""
+class PieceDecoder:
+    """Texts of ids: each piece's own text, as the library decodes it, in a row.
+
+    Byte pieces stand for one byte each. Where they don't add up to characters,
+    the library decodes the whole text, as it has a mark for each stray byte.
+    """
 
     def __init__(self, model: PieceModel, tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
-        self.starts_word = np.array([p.startswith(MARK) for p, _, _ in model.pieces])
-
-    def decode_all(self, texts: list[np.ndarray]) -> list[str]:
-        split = []
-        for ids in texts:
-            data, cuts = ids.astype("<u4").tobytes(), (4 * np.flatnonzero(self.starts_word[ids])).tolist()
-            ends = [0, *cuts, len(data)]
-            split.append([data[a:b] for a, b in zip(ends, ends[1:], strict=False) if a < b])
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            ids = [np.frombuffer(w, "<u4").tolist() for w in part]
-            self.known.update(zip(part, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True))
+        self.tokenizer = tokenizer
+        alone = tokenizer.decode_batch([[i] for i in range(len(model.pieces))], skip_special_tokens=False)
+        self.bytes = np.array([bytes([int(piece[3:5], 16)]) if kind == BYTE else text.encode()
+                               for (piece, _, kind), text in zip(model.pieces, alone, strict=True)], object)
+
+    def decode(self, ids: np.ndarray) -> str:
+        try:
+            text = b"".join(self.bytes[ids].tolist()).decode()
+        except UnicodeDecodeError:
+            text = self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         # The first word's marker stands for no space of the text.
-        return ["".join(map(self.known.__getitem__, words)).removeprefix(" ") for words in split]
+        return text.removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
-def load_piece_decoder(data: bytes) -> WordDecoder:
-    model, _, tokenizer = load_piece_encoder(data)
-    return WordDecoder(model, tokenizer)
+def load_piece_decoder(data: bytes) -> PieceDecoder:
+    model = PieceModel.parse(data)
+    return PieceDecoder(model, model.tokenizer())
 
 
 def _decoded(batches: Batches, model_data: bytes) -> Batches:
@@ -214,10 +209,8 @@ def _decoded(batches: Batches, model_data: bytes) -> Batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             ids = [None if x is None else x.values.to_numpy(zero_copy_only=False) for x in part["token_ids"]]
-            texts = decoder.decode_all([np.zeros(0, np.int32) if x is None else x for x in ids])
-            yield pa.record_batch([part["doc_id"], part["token_ids"], pa.array(
-                [None if x is None else t for x, t in zip(ids, texts, strict=True)], pa.string())],
-                ["doc_id", "token_ids", "text"])
+            texts = pa.array([None if x is None else decoder.decode(x) for x in ids], pa.string())
+            yield pa.record_batch([part["doc_id"], part["token_ids"], texts], ["doc_id", "token_ids", "text"])
 
 
 def decode_pieces(encoded: DataFrame, model_data: bytes) -> DataFrame:
