@@ -11,17 +11,22 @@ Steps, each a Spark job over whole tables:
    rejected, cells without a valid price keep a null price and a reason;
 5. quarantine invalid reply bodies and rejected cells with their reason;
 6. write prices partitioned by dataset bucket and commodity (a dataset is
-   one request), then one catalog entry per request listing the commodities
-   actually stored, then the per-request ingest summary.
-
-The returned DataFrame is the stored price table read back.
+   one request), and the per-request ingest summary;
+7. add the raw cells to the dataset store with one catalog entry per request
+   listing the commodities actually stored.
+
+Each ingest adds to the store, and a request that is ingested again replaces
+its dataset. What else an ingest writes goes to a folder of its own,
+``ingests/run=<id>``, under the store's root. The returned DataFrame is the
+stored price table of this ingest read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
@@ -31,7 +36,7 @@ from pricelens.operators import fetches as fx
 from pricelens.operators.cleaning import label_periods
 from pricelens.operators.joins import lookup_join
 from pricelens.session import run_folder
-from pricelens.sources.store import CATALOG_COLUMNS, DEFAULT_BUCKETS, bucket_of
+from pricelens.sources.store import CATALOG_COLUMNS, DatasetStore, bucket_of
 from pricelens.sources.tables import read_table
 
 PRICE_COLUMNS = ["request_id", "comcat_id", "commodity", "row_order", "region", "level",
@@ -80,18 +85,30 @@ def catalog_entries(prices: DataFrame, requests: DataFrame, provinces: DataFrame
             .select(*CATALOG_COLUMNS))
 
 
+def dataset_cells(raw: DataFrame) -> DataFrame:
+    """Raw reply cells as the dataset store keeps them: a request's records numbered through its commodities."""
+    sizes = raw.groupBy("request_id", "comcat_id").agg((F.max("record_pos") + 1).alias("_records"))
+    before = Window.partitionBy("request_id").orderBy("comcat_id").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("request_id", "comcat_id", F.sum("_records").over(before).alias("_first"))
+    return (raw.where(F.col("request_id").isNotNull()).join(firsts, ["request_id", "comcat_id"], "left")
+            .select(F.col("request_id").cast("string").alias("dataset_id"),
+                    (F.coalesce("_first", F.lit(0)) + F.col("record_pos")).cast("long").alias("row_order"),
+                    F.col("commodity").alias("komoditas"), F.col("region").alias("name"), "level",
+                    "period_label", "cell"))
+
+
 def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFrame, provinces: DataFrame,
-                       store_root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Run the whole ingest into ``store_root`` and return the stored price table."""
-    root = store_root.rstrip("/")
-    dims.validate_requests(requests).write.mode("errorifexists").parquet(f"{root}/requests_validated")
+                       store: DatasetStore) -> DataFrame:
+    """Add the replies' prices to ``store`` and return the price table of this ingest."""
+    own = f"{store.root}/ingests/run={uuid.uuid4().hex}"
+    dims.validate_requests(requests).write.mode("errorifexists").parquet(f"{own}/requests_validated")
 
     raw, invalid = reply_cells(fetches)
-    # Reply bodies are parsed once: the raw cells are staged, and the
-    # quarantine and the price table both read the staged copy.
-    staged = f"{root}/_raw_cells"
+    # Reply bodies are parsed once; everything else reads the staged cells.
+    staged = run_folder(spark, "raw-cells")
     raw.write.mode("errorifexists").parquet(staged)
-    cells = typed_cells(spark.read.parquet(staged))
+    raw = spark.read.schema(raw.schema).parquet(staged)
+    cells = typed_cells(raw)
 
     rejected = (cells.where(F.col("reason").isNotNull())
                 .select("request_id", "comcat_id", F.lit(None).cast("long").alias("fetch_id"),
@@ -100,22 +117,24 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
                     F.lit(None).cast("string").alias("period_label"), F.lit(None).cast("string").alias("cell"),
                     "reason")
      .unionByName(rejected)
-     .write.mode("errorifexists").partitionBy("reason").parquet(f"{root}/quarantine"))
+     .write.mode("errorifexists").partitionBy("reason").parquet(f"{own}/quarantine"))
 
     prices = (cells.where(F.col("period").isNotNull())
-              .withColumn("dataset_id", F.col("request_id").cast("string"))
-              .withColumn("bucket", bucket_of("dataset_id", buckets)))
-    (prices.hint("rebalance", "bucket", "commodity")
+              .withColumns({"dataset_id": F.col("request_id").cast("string"), "stored_under": F.col("commodity")})
+              .withColumn("bucket", bucket_of("dataset_id", store.buckets)))
+    (prices.hint("rebalance", "bucket", "stored_under")
      .sortWithinPartitions("dataset_id", "comcat_id", "row_order", "period")
-     .write.mode("errorifexists").partitionBy("bucket", "commodity").parquet(f"{root}/prices"))
-    stored = spark.read.parquet(f"{root}/prices")
+     .write.mode("errorifexists").partitionBy("bucket", "stored_under").parquet(f"{own}/prices"))
+    stored = spark.read.schema(prices.schema).parquet(f"{own}/prices")
+    fx.ingest_summary(requests, fetches).write.mode("errorifexists").parquet(f"{own}/ingest_summary")
 
-    catalog_entries(stored, requests, provinces).write.mode("errorifexists").parquet(f"{root}/catalog/version=1")
-    fx.ingest_summary(requests, fetches).write.mode("errorifexists").parquet(f"{root}/ingest_summary")
+    run = store.write_cells(dataset_cells(raw))
+    store.register(catalog_entries(stored, requests, provinces), run)
     return stored.select(*PRICE_COLUMNS)
 
 
 def ingest_price_grids_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Ingest every logged reply under ``root`` into a fresh store; returns the stored prices."""
+    """Ingest every logged reply under ``root`` into the store at ``target``, or a new one; returns the stored prices."""
     return ingest_price_grids(spark, read_table(spark, root, "requests"), read_table(spark, root, "grid_fetches"),
-                              read_table(spark, root, "provinces"), target or run_folder(spark, "ingest"))
+                              read_table(spark, root, "provinces"),
+                              DatasetStore(spark, target or run_folder(spark, "ingest")))

@@ -2,10 +2,17 @@
 
 Layout under a store root::
 
-    cells/bucket=<b>/komoditas=<name>/part-*.parquet
+    cells/run=<id>/bucket=<b>/commodity=<name>/part-*.parquet
     catalog/version=<n>/part-*.parquet
     store.json
 
+Every save writes its cells to a new ``run`` folder and then a complete new
+catalog version, in which each dataset names the run that holds its cells.
+Nothing written before is touched: a save that fails leaves the last version as
+it was, a second save of a dataset replaces its cells, and a deleted dataset is
+gone with the version that leaves it out. ``compact`` gathers what is still in
+use and names the folders that may be removed.
+
 Cells are partitioned by commodity and by a hash bucket of the dataset id
 (``pmod(xxhash64(dataset_id), buckets)``) and sorted by dataset and row inside
 each file. One folder per dataset would mean one tiny file per dataset and
@@ -13,10 +20,8 @@ commodity, which does not survive billions of datasets; buckets keep files
 large while a lookup by id still prunes to one bucket folder and, through
 Parquet row-group statistics on the sorted ``dataset_id``, to a few row groups.
 
-The catalog has the service's catalog columns (id, name, timestamp, rows,
-komoditas_count, komoditas, provinsi). Every change writes the data first and
-then a complete new catalog version; readers take the highest version.
-Plain Parquet has no transactions, so one writer at a time is assumed.
+Plain Parquet has no transactions, so one writer at a time is assumed; of two
+that write the same version, the later one fails.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
@@ -35,6 +40,10 @@ from pricelens.sources import fs
 DEFAULT_BUCKETS = 64
 UNKNOWN_PROVINCE = "Unknown"
 CATALOG_COLUMNS = ["id", "name", "timestamp", "rows", "komoditas_count", "komoditas", "provinsi"]
+ENTRIES = ("id string, name string, timestamp string, rows long, komoditas_count int, komoditas array<string>, "
+           "provinsi string, run string")
+STORED_CELLS = ("dataset_id string, row_order long, komoditas string, name string, level int, period_label string, "
+                "cell string, run string, bucket int, commodity string")
 
 
 def bucket_of(dataset_id: Column | str, buckets: int) -> Column:
@@ -64,34 +73,62 @@ class DatasetStore:
         return f"{self.root}/catalog"
 
     # -- cells -----------------------------------------------------------
-    def write_cells(self, cells: DataFrame, mode: str = "append", path: str | None = None) -> None:
-        """Write distinct cells, rebalanced so each bucket/commodity folder gets few large files."""
-        out = (cells.select(*CELL_COLUMNS).distinct()
-               .withColumn("bucket", bucket_of("dataset_id", self.buckets))
-               .hint("rebalance", "bucket", "komoditas")
-               .sortWithinPartitions("dataset_id", "row_order", "period_label"))
-        out.write.mode(mode).partitionBy("bucket", "komoditas").parquet(path or self.cells_path)
-
-    def read_cells(self) -> DataFrame:
-        return self.spark.read.parquet(self.cells_path)
+    def write_cells(self, cells: DataFrame) -> str:
+        """Write distinct cells to a new run folder and return the run.
+
+        They are rebalanced so that each bucket and commodity gets few large
+        files, and can be read once a catalog entry names the run.
+        """
+        run = uuid.uuid4().hex
+        (cells.select(*CELL_COLUMNS)
+         .withColumns({"bucket": bucket_of("dataset_id", self.buckets), "commodity": F.col("komoditas")})
+         .hint("rebalance", "bucket", "commodity")
+         .sortWithinPartitions("dataset_id", "row_order", "period_label")
+         .write.mode("error").partitionBy("bucket", "commodity").parquet(f"{self.cells_path}/run={run}"))
+        return run
+
+    def read_cells(self, ids: DataFrame | None = None) -> DataFrame:
+        """The cells of all catalogued datasets, or of those in ``ids(id)``."""
+        if not fs.exists(self.spark, self.cells_path):
+            return self.spark.createDataFrame([], STORED_CELLS).select(*CELL_COLUMNS)
+        entries = self.entries() if ids is None else self.entries().join(ids, "id", "left_semi")
+        live = entries.select("run", bucket_of("id", self.buckets).alias("bucket"), F.col("id").alias("dataset_id"))
+        return (self.spark.read.schema(STORED_CELLS).parquet(self.cells_path)
+                .join(live, ["run", "bucket", "dataset_id"], "left_semi").select(*CELL_COLUMNS))
 
     # -- catalog ---------------------------------------------------------
     def catalog_versions(self) -> list[int]:
+        """The versions that were written to the end."""
+        return [v for v in self._begun_versions()
+                if fs.exists(self.spark, f"{self.catalog_path}/version={v}/_SUCCESS")]
+
+    def _begun_versions(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.catalog_path)
                       if d.startswith("version="))
 
-    def read_catalog(self) -> DataFrame | None:
+    def entries(self) -> DataFrame:
+        """The latest catalog with the run that holds each dataset's cells; empty for a new store."""
         versions = self.catalog_versions()
         if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.catalog_path}/version={versions[-1]}")
+            return self.spark.createDataFrame([], ENTRIES)
+        return self.spark.read.schema(ENTRIES).parquet(f"{self.catalog_path}/version={versions[-1]}")
 
-    def write_catalog(self, catalog: DataFrame) -> int:
-        """Write ``catalog`` as the next complete version; returns its number."""
-        versions = self.catalog_versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        catalog.select(*CATALOG_COLUMNS).write.mode("error").parquet(f"{self.catalog_path}/version={nxt}")
-        return nxt
+    def read_catalog(self) -> DataFrame:
+        return self.entries().select(*CATALOG_COLUMNS)
+
+    def write_entries(self, entries: DataFrame) -> DataFrame:
+        """Write ``entries`` as the next complete catalog version and read it back."""
+        path = f"{self.catalog_path}/version={max(self._begun_versions(), default=0) + 1}"
+        entries.select(*CATALOG_COLUMNS, "run").write.mode("error").parquet(path)
+        return self.spark.read.schema(ENTRIES).parquet(path)
+
+    def register(self, catalog: DataFrame, run: str) -> DataFrame:
+        """Add catalog rows whose cells are in ``run``, in place of earlier rows of the same ids; returns them."""
+        both = self.entries().withColumn("_new", F.lit(0)).unionByName(
+            catalog.select(*CATALOG_COLUMNS, F.lit(run).alias("run"), F.lit(1).alias("_new")))
+        newest = F.max("_new").over(Window.partitionBy("id"))
+        written = self.write_entries(both.withColumn("_newest", newest).where("_new = _newest"))
+        return written.where(F.col("run") == run).select(*CATALOG_COLUMNS)
 
 
 def registrations(cells: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -121,29 +158,19 @@ def registrations(cells: DataFrame, catalog: DataFrame | None) -> DataFrame:
 def save_dataset(store: DatasetStore, cells: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Store the cells, then register each stored dataset in a new catalog version.
 
-    Returns the registrations (dataset_id, name, n_rows, commodity_count,
-    commodities, province) read back from the new catalog version.
+    A dataset that was stored before has only the new cells afterwards. Returns
+    the registrations (dataset_id, name, n_rows, commodity_count, commodities,
+    province) read back from the new catalog version.
     """
-    store.write_cells(cells)
-    regs = registrations(cells, catalog)
+    run = store.write_cells(cells.select(*CELL_COLUMNS).distinct())
     saved_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
-    entries = regs.select(F.col("dataset_id").alias("id"), "name", F.lit(saved_at).alias("timestamp"),
-                          F.col("n_rows").cast("long").alias("rows"), F.col("commodity_count").alias("komoditas_count"),
-                          F.col("commodities").alias("komoditas"), F.col("province").alias("provinsi"))
-    previous = store.read_catalog()
-    if previous is not None:
-        entries = previous.join(entries.select("id"), "id", "left_anti").unionByName(entries)
-    version = store.write_catalog(entries)
-    saved = store.spark.read.parquet(f"{store.catalog_path}/version={version}")
-    return (saved.join(regs.select(F.col("dataset_id").alias("id")), "id", "left_semi")
-            .select(F.col("id").alias("dataset_id"), "name", F.col("rows").alias("n_rows"),
-                    F.col("komoditas_count").alias("commodity_count"), F.col("komoditas").alias("commodities"),
-                    F.col("provinsi").alias("province")))
-
-
-def import_catalog(store: DatasetStore, catalog: DataFrame) -> int:
-    """Register an existing catalog as the store's next version."""
-    return store.write_catalog(catalog)
+    saved = store.register(registrations(cells, catalog).select(
+        F.col("dataset_id").alias("id"), "name", F.lit(saved_at).alias("timestamp"),
+        F.col("n_rows").cast("long").alias("rows"), F.col("commodity_count").alias("komoditas_count"),
+        F.col("commodities").alias("komoditas"), F.col("province").alias("provinsi")), run)
+    return saved.select(F.col("id").alias("dataset_id"), "name", F.col("rows").alias("n_rows"),
+                        F.col("komoditas_count").alias("commodity_count"), F.col("komoditas").alias("commodities"),
+                        F.col("provinsi").alias("province"))
 
 
 def load_cells(cells: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,46 +183,28 @@ def load_cells(cells: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_dataset(store: DatasetStore, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cells of the given ids from the store, pruned to their buckets; plus ids without cells."""
-    wanted = ids.select("id").distinct().withColumn("bucket", bucket_of("id", store.buckets))
-    cells = store.read_cells()
-    pruned = cells.join(wanted.select(F.col("id").alias("dataset_id"), "bucket"), ["bucket", "dataset_id"], "left_semi")
-    return load_cells(pruned, ids)
+    """Cells of the given ids from the store, pruned to their runs and buckets; plus ids without cells."""
+    return load_cells(store.read_cells(ids.select("id").distinct()), ids)
 
 
 def delete_datasets(store: DatasetStore, ids: DataFrame) -> DataFrame:
-    """Remove the given datasets' cells and catalog entries; returns the new catalog.
+    """Remove the given datasets with their cells from the store; returns the new catalog.
 
-    Only bucket folders holding a deleted dataset are rewritten: their
-    surviving cells go to a staging folder, which then replaces them. The
-    catalog is written last, as a new version without the deleted ids.
+    This writes only a catalog version, whatever the size of the datasets. Their
+    files hold them until the folders that ``compact`` names are removed.
     """
-    spark = store.spark
-    doomed = ids.select(F.col("id").alias("dataset_id")).distinct() \
-        .withColumn("bucket", bucket_of("dataset_id", store.buckets))
-    # At most `buckets` small integers: the folders to rewrite.
-    affected = sorted(r["bucket"] for r in doomed.select("bucket").distinct().toLocalIterator())
-    present = set(int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, store.cells_path) if d.startswith("bucket="))
-    affected = [b for b in affected if b in present]
-    if affected:
-        run = uuid.uuid4().hex[:12]
-        staging = f"{store.root}/_staging-{run}"
-        retired = f"{store.root}/_retired-{run}"
-        keep = (store.read_cells().where(F.col("bucket").isin(affected))
-                .join(doomed, ["bucket", "dataset_id"], "left_anti"))
-        (keep.hint("rebalance", "bucket", "komoditas")
-         .sortWithinPartitions("dataset_id", "row_order", "period_label")
-         .write.mode("error").partitionBy("bucket", "komoditas").parquet(staging))
-        for b in affected:
-            fs.rename(spark, f"{store.cells_path}/bucket={b}", f"{retired}/bucket={b}")
-            if fs.exists(spark, f"{staging}/bucket={b}"):
-                fs.rename(spark, f"{staging}/bucket={b}", f"{store.cells_path}/bucket={b}")
-        fs.remove_own(spark, retired)
-        fs.remove_own(spark, staging)
-    catalog = store.read_catalog()
-    remaining = catalog.join(doomed.select(F.col("dataset_id").alias("id")), "id", "left_anti")
-    version = store.write_catalog(remaining)
-    return spark.read.parquet(f"{store.catalog_path}/version={version}")
+    return store.write_entries(store.entries().join(ids.select("id"), "id", "left_anti")).select(*CATALOG_COLUMNS)
+
+
+def compact(store: DatasetStore) -> list[str]:
+    """Copy the cells in use to one new run; returns the run folders that the latest catalog no longer needs.
+
+    Earlier catalog versions still read from those folders, so removing them is left to the store's owner.
+    """
+    unused = [d for d in fs.list_dirs(store.spark, store.cells_path) if d.startswith("run=")]
+    run = store.write_cells(store.read_cells())
+    store.write_entries(store.entries().withColumn("run", F.lit(run)))
+    return [f"{store.cells_path}/{d}" for d in unused]
 
 
 def unknown_province_ids(catalog: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Catalog statistics, the dataset store and workbooks, on rows made up for the test."""
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators import catalog
+from pricelens.operators import analytics, catalog
+from pricelens.operators.cleaning import clean_cells
 from pricelens.operators.ranking import global_rank
 from pricelens.operators.reshape import pivot_grid, unpivot_wide
+from pricelens.plans.ingest import ingest_price_grids
 from pricelens.sources import store as st
 from pricelens.sources import workbooks as wb
 from tests.conftest import CELL_SCHEMA, grid_cells
@@ -15,6 +19,11 @@ JOBS = ("job_id string, submitted_at timestamp_ntz, status string, current int,
         "gagal array<string>, total_rows bigint, provinsi string, finished_at string")
 CATALOG = "id string, name string, timestamp string, rows bigint, komoditas_count int, komoditas array<string>, provinsi string"
 
+REQUESTS = ("request_id bigint, submitted_at timestamp_ntz, provinsi string, kabkota_target array<string>, "
+            "tanggal_mulai string, tanggal_selesai string, tipe_laporan int, komoditas_filter array<string>")
+FETCHES = ("fetch_id bigint, request_id bigint, comcat_id string, commodity string, attempt int, "
+           "fetched_at timestamp_ntz, landed_at timestamp_ntz, http_status int, error string, body string")
+
 
 def test_recent_jobs_filter_after_taking_five(spark):
     t = dt.datetime(2024, 1, 1)
@@ -73,6 +82,59 @@ def test_store_save_load_delete(spark, scratch):
     assert sorted(r["id"] for r in remaining.collect()) == ["d1"]
     left = sorted({r["dataset_id"] for r in store.read_cells().collect()})
     assert left == ["d1"] and store.catalog_versions() == [1, 2]
+    unused = st.compact(store)
+    assert len(unused) == 1 and {r["dataset_id"] for r in store.read_cells().collect()} == {"d1"}
+
+
+def test_saving_again_replaces_a_dataset(spark, scratch):
+    store = st.DatasetStore(spark, f"{scratch}/store", buckets=2)
+    assert store.read_cells().count() == 0 and store.read_catalog().count() == 0
+    st.save_dataset(store, spark.createDataFrame(CELLS, CELL_SCHEMA))
+    corrected = [("d1", 0, "007", "", 0, "Jan 2024", "1,100")]
+    st.save_dataset(store, spark.createDataFrame(corrected, CELL_SCHEMA))
+    cells = sorted(tuple(r) for r in store.read_cells().collect())
+    assert [c for c in cells if c[0] == "d1"] == corrected
+    assert [c for c in cells if c[0] != "d1"] == CELLS[-2:]
+    assert {r["id"]: r["rows"] for r in store.read_catalog().collect()} == {"d1": 1, "d2": 1, "d3": 1}
+
+
+def test_a_failed_save_loses_nothing(spark, scratch):
+    store = st.DatasetStore(spark, f"{scratch}/store", buckets=2)
+    st.save_dataset(store, spark.createDataFrame(CELLS, CELL_SCHEMA))
+    before = sorted(map(str, store.read_cells().collect()))
+    cells = spark.createDataFrame([("d1", 0, "Rice", "A", 0, "Jan 2024", "9")], CELL_SCHEMA)
+    store.write_cells(cells)  # Stops before its catalog version.
+    broken = store.entries().withColumn("name", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        store.write_entries(broken)
+    assert sorted(map(str, store.read_cells().collect())) == before
+    st.save_dataset(store, cells)
+    assert [r["cell"] for r in store.read_cells().where("dataset_id = 'd1'").collect()] == ["9"]
+
+
+def test_ingested_requests_can_be_analysed_and_deleted(spark, scratch):
+    store = st.DatasetStore(spark, f"{scratch}/store", buckets=2)
+    provinces = spark.createDataFrame([("1", "Bali", 0)], "province_id string, province_name string, listed_order int")
+
+    def ingest(request, fetch, prices):
+        requests = spark.createDataFrame([(request, None, "Bali", [], "2024-01-01", "2024-02-28", 3, [])], REQUESTS)
+        fetches = [(fetch + i, request, f"c{i}", name, 1, dt.datetime(2024, 3, 1), None, 200, None, json.dumps(
+            [{"name": "Semua Provinsi", "level": 0, "Jan 2024": first, "Feb 2024": last}]))
+            for i, (name, first, last) in enumerate(prices)]
+        return ingest_price_grids(spark, requests, spark.createDataFrame(fetches, FETCHES), provinces, store)
+
+    assert ingest(1, 10, [("Rice", "100", "110"), ("Sugar", "200", "180")]).count() == 4
+    assert ingest(2, 20, [("Rice", "100", "300")]).count() == 2
+    cells, missing = st.load_dataset(store, spark.createDataFrame([("1",)], "id string"))
+    assert missing.count() == 0 and cells.select("row_order").distinct().count() == 2
+    clean = clean_cells(cells)
+    change = {r["komoditas"]: r["change_pct"] for r in analytics.price_change(clean).collect()}
+    assert change == {"Rice": pytest.approx(10), "Sugar": pytest.approx(-10)}
+    index = {r["period"].month: r["index_value"] for r in analytics.price_index(clean).collect()}
+    assert index == {1: 150, 2: 145}
+    left = st.delete_datasets(store, spark.createDataFrame([("1",)], "id string"))
+    assert [r["id"] for r in left.collect()] == ["2"]
+    assert {r["dataset_id"] for r in store.read_cells().collect()} == {"2"}
 
 
 def test_pivot_round_trip(spark):
