@@ -28,11 +28,10 @@ def load_dataset_job(spark: SparkSession, root: str, errors: str | None = None)
 
 
 def export_workbooks_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """One workbook per dataset; returns the manifest of sheets (refused datasets are written beside it)."""
+    """One workbook per dataset; returns the manifest of sheets, which is written beside them."""
     out = target or run_folder(spark, "workbooks")
-    manifest, refused = wb.export_workbooks(read_table(spark, root, "price_cells"), out)
+    manifest = wb.export_workbooks(read_table(spark, root, "price_cells"), out)
     manifest_path = f"{out.rstrip('/')}/_manifest"
     manifest.write.mode("errorifexists").parquet(manifest_path)
-    refused.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_refused")
     return (spark.read.parquet(manifest_path)
             .select("dataset_id", "sheet_index", "sheet_name", "n_rows", "n_columns"))

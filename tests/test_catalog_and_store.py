@@ -148,12 +148,11 @@ def test_pivot_round_trip(spark):
 
 def test_workbook_round_trip(spark, scratch):
     cells = spark.createDataFrame(CELLS, CELL_SCHEMA)
-    manifest, refused = wb.export_workbooks(cells, f"{scratch}/wb")
+    manifest = wb.export_workbooks(cells, f"{scratch}/wb")
     sheets = {(r["dataset_id"], r["sheet_index"]): (r["sheet_name"], r["n_rows"], r["n_columns"])
               for r in manifest.collect()}
     assert sheets[("d1", 0)] == ("Semua Komoditas", 2, 5)
     assert sheets[("d1", 1)] == ("Rice", 1, 5) and sheets[("d1", 2)] == ("Sugar", 1, 5)
-    assert refused.count() == 0
     back = {(r["dataset_id"], r["row_order"], r["period_label"]): (r["komoditas"], r["name"], r["level"], r["cell"])
             for r in wb.read_workbooks(spark, f"{scratch}/wb").collect()}
     assert back[("d1", 0, "Feb 2024")] == ("Rice", "Semua Provinsi", 0, None)
@@ -162,7 +161,24 @@ def test_workbook_round_trip(spark, scratch):
     assert len(back) == 6
 
 
+def test_workbooks_keep_every_character(spark, scratch):
+    # Texts made up for the test.
+    odd = ["a\rb", "a\r\nb\tc", "\x00\x1f", "_x000D_", "_x005F_x000D_", " <&> ", "é\U0001f600"]
+    rows = [("d", i, f"Rice {i % 2}", t, 1, "Jan 2024", t) for i, t in enumerate(odd)]
+    wb.export_workbooks(spark.createDataFrame(rows, CELL_SCHEMA), f"{scratch}/wb").collect()
+    assert sorted((r["row_order"], r["name"], r["cell"]) for r in wb.read_workbooks(spark, f"{scratch}/wb").collect()) == [
+        (i, t, t) for i, t in enumerate(odd)]
+
+
+def test_a_dataset_beyond_the_sheet_limits_is_named(spark, scratch):
+    cells = spark.createDataFrame([("huge", 2_000_000, "Rice", "A", 1, "Jan 2024", "1")], CELL_SCHEMA)
+    with pytest.raises(Exception, match="dataset huge has more rows"):
+        wb.export_workbooks(cells, f"{scratch}/wb").collect()
+
+
 def test_sheet_names_are_trimmed_and_unique():
-    names = wb.sheet_names(["A" * 40, "A" * 31 + "B", "Semua Komoditas", " Tofu "])
+    used = {"Semua Komoditas"}
+    names = [wb.unique_sheet_name(c, used) for c in ["A" * 40, "A" * 31 + "B", "Semua Komoditas", " Tofu "]]
     assert names[0] == "A" * 31 and names[1] != names[0] and len(names[1]) <= 31
     assert names[2] != "Semua Komoditas" and names[3] == "Tofu"
+
