@@ -109,19 +109,6 @@ def ordered_labels(cells: DataFrame) -> list[str]:
     return [r["period_label"] for r in labels.toLocalIterator()]
 
 
-def wide_from_long(long: DataFrame, keys: list[str], labels: list[str],
-                   label_col: str = "period_label", value_col: str = "cell") -> DataFrame:
-    """One row per ``keys`` with one column per label, from long (key, label, value) rows.
-
-    Each wide row gathers its cells into one label -> value map (bounded by
-    the number of labels) and the columns are plain map lookups, so the
-    width costs a projection rather than one aggregate buffer per label.
-    """
-    rows = long.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(label_col, value_col))).alias("_cells"))
-    return rows.select(*keys, *[F.try_element_at("_cells", F.lit(lab)).alias(lab) for lab in labels])
-
-
 def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """The wide export layout: one row per wide row, one column per period label.
 

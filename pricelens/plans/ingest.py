@@ -41,13 +41,15 @@ from pricelens.sources.tables import read_table
 
 PRICE_COLUMNS = ["request_id", "comcat_id", "commodity", "row_order", "region", "level",
                  "period_label", "period", "price"]
+#: The longest reply that Spark's VARIANT type holds.
+VARIANT_BYTES = 128 << 20
 
 
 def reply_cells(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw cells of the chosen replies, and the chosen replies whose body is not valid JSON."""
     chosen = fx.with_records(fx.chosen_replies(fetches))
     invalid = (chosen.where(~F.col("valid_json"))
-               .select("request_id", "comcat_id", "fetch_id", F.lit("invalid_json").alias("reason")))
+               .select("request_id", "comcat_id", "fetch_id", F.when(F.octet_length("body") > VARIANT_BYTES, "too_large").otherwise("invalid_json").alias("reason")))
     recs = fx.explode_records(chosen.where(F.col("valid_json")), ["request_id", "comcat_id", "commodity"],
                               upper_name_first=True)
     return fx.record_cells(recs, ["request_id", "comcat_id", "commodity"]), invalid

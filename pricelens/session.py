@@ -8,7 +8,6 @@ broadcast conversion), UTC session time and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,17 +63,3 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
