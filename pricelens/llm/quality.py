@@ -20,37 +20,36 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-#: Words whose slot a worker remembers before it starts afresh.
+#: Words whose slots a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
 
-class _Slots(dict):
-    """Word to hash slot, worked out once a word; ``begins`` has the slot of each word's first four letters."""
-
-    def __init__(self) -> None:
-        self.begins = np.zeros(SLOTS, np.int64)
+class WordSlots(dict):
+    """Word to ``begins * SLOTS + slot``: the hash slots of its first four letters and of itself, worked out once a word."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        slot = self[word] = zlib.crc32(word.encode("utf-8", "replace")) % SLOTS
-        self.begins[slot] = zlib.crc32(b"\0begins" + word[:4].encode("utf-8", "replace")) % SLOTS
-        return slot
+        begins = zlib.crc32(b"\0begins" + word[:4].encode("utf-8", "replace")) % SLOTS
+        pair = self[word] = begins * SLOTS + zlib.crc32(word.encode("utf-8", "replace")) % SLOTS
+        return pair
 
 
-def text_slots(text: str | None, slots: _Slots) -> np.ndarray:
+def text_slots(text: str | None, slots: WordSlots) -> np.ndarray:
     """The distinct slots of a text's words, their beginnings and its punctuation runs.
 
     A word that is a twentieth of the text or more has one slot more, and so have
-    words said twice running, so that repetition counts beside presence.
+    words said twice running, so that repetition counts beside presence. They
+    depend on the text alone, whatever ``slots`` has seen before.
     """
     words = TOKEN.findall((text or "").lower())
-    codes = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
-    found, times = np.unique(codes, return_counts=True)
-    frequent = (found[20 * times >= len(codes)] * 31 + 7) % SLOTS
-    doubled = 20 * np.count_nonzero(codes[1:] == codes[:-1]) >= max(len(codes), 1)
-    more = np.array([slots["\0doubled"]] * bool(doubled), np.int64)
-    return np.unique(np.concatenate([found, slots.begins[found], frequent, more]))
+    pairs = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
+    found, times = np.unique(pairs, return_counts=True)
+    begins, found = np.divmod(found, SLOTS)
+    frequent = (found[20 * times >= len(pairs)] * 31 + 7) % SLOTS
+    doubled = 20 * np.count_nonzero(pairs[1:] == pairs[:-1]) >= max(len(pairs), 1)
+    more = np.array([slots["\0doubled"] % SLOTS] * bool(doubled), np.int64)
+    return np.unique(np.concatenate([found, begins, frequent, more]))
 
 
 @dataclass
@@ -79,7 +78,7 @@ def fit_grade_model(rated: DataFrame, max_texts: int = 10_000, min_texts: int =
     chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = _Slots()
+        slots = WordSlots()
         for batch in batches:
             found = [text_slots(t, slots).astype(np.int32).tobytes() for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], batch["grade"], pa.array(found, pa.binary())],
@@ -137,7 +136,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, wanted_grade: int = 1, m
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = _Slots()
+        slots = WordSlots()
         for batch in batches:
             value = np.array([model.weights[text_slots(t, slots)].sum() for t in batch["text"].to_pylist()], float)
             tails = model.tails(value)

@@ -10,7 +10,7 @@ import pytest
 from pricelens.llm import passages
 from pricelens.llm.language import fit_language_model, identify_language
 from pricelens.llm.packing import pack_documents, packing_plan
-from pricelens.llm.quality import fit_grade_model, grade_documents
+from pricelens.llm.quality import WordSlots, fit_grade_model, grade_documents, text_slots
 from pricelens.llm.sentencepieces import decode_pieces, encode_and_decode, encode_pieces
 from pricelens.llm.simhash import fingerprint, near_duplicates
 from pricelens.llm.suffixes import repeated_starts
@@ -148,6 +148,15 @@ def test_grades_order_unseen_texts(spark):
     assert grade_documents(spark.createDataFrame(ODD, DOCS), model).count() == len(ODD)
 
 
+def test_features_do_not_depend_on_texts_read_before():
+    slots = WordSlots()
+    text = "clear and sound words that many other documents use"
+    alone = text_slots(text, slots).tolist()
+    # Enough made-up words that most hash slots are shared.
+    text_slots(" ".join(f"{i:x}" for i in range(400_000)), slots)
+    assert text_slots(text, slots).tolist() == alone
+
+
 def test_urls_by_rule_and_by_model(spark):
     rows = [("http://good.org/news/story", True), ("http://bad.biz/xxx999", False)] * 40 + [(None, None)]
     model = fit_url_model(spark.createDataFrame(rows, "url string, accepted boolean"))
