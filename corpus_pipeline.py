@@ -3,7 +3,7 @@
 ``run(spark, root)`` applies the stages in order to the ``documents`` table
 under ``root``. Each stage works on all documents that the one before it kept,
 and its result is written to the shared checkpoint folder before the next one
-starts. Documents without an id are left out by the first stage.
+starts. Every row is a document of its own, also where ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -21,28 +21,55 @@ from pricelens.llm.simhash import near_duplicates
 from pricelens.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which no two rows share and which follows the order of ``doc_id``, nulls last.
+
+    It is ``doc_id`` itself if that is unique already. Otherwise the rows are
+    sorted and written once, so that every later read finds the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*docs.columns))
+    return settled(in_order.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The numbered documents with their ``row_id`` as ``doc_id``."""
+    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+
+
+def only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The numbered documents whose ``row_id`` is a ``doc_id`` of ``chosen``, without their numbers."""
+    return rows.join(chosen.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").drop("row_id")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text is in no language."""
-    found = identify_language(docs, fit_language_model(docs))
-    return docs.join(found.where(F.col("lang_pred") != UNDETERMINED), "doc_id", "left_semi")
+    rows = numbered(docs)
+    found = identify_language(by_row(rows), fit_language_model(by_row(rows)))
+    return only(rows, found.where(F.col("lang_pred") != UNDETERMINED))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely to be rated poor or toxic than good."""
-    model = fit_grade_model(rated_documents(docs, read_table(spark, root, "labels")))
-    return docs.join(grade_documents(docs, model, wanted_grade=GOOD).where("selected"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    model = fit_grade_model(rated_documents(rows, read_table(spark, root, "labels")))
+    return only(rows, grade_documents(by_row(rows), model, wanted_grade=GOOD).where("selected"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(by_row(rows), shingle_words=3, max_bits=3)
+    return only(rows, groups.where("doc_id = component_id"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document or place has; every document stays."""
-    kept = remove_repeats(docs, length=100).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    cut = docs.drop("text").join(kept, "doc_id").withColumn("n_chars", F.char_length("text").cast(
+    rows = numbered(docs)
+    kept = remove_repeats(by_row(rows), length=100).select(
+        F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    cut = rows.drop("text").join(kept, "row_id").withColumn("n_chars", F.char_length("text").cast(
         docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,3 +16,20 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, data_dir):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_repeated_and_missing_ids_lose_and_add_no_document(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    # Made up for the test: every document twice with its id and once without.
+    odd = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType)))
+    stages = dict(corpus_pipeline.STAGES)
+
+    def copies(rows):
+        return {r["text"]: r["count"] for r in rows.groupBy("text").count().collect()}
+
+    for name in ("language", "quality"):
+        kept = copies(stages[name](spark, odd, root))
+        assert kept and kept.items() <= copies(odd).items()
+    assert stages["near_duplicates"](spark, odd, root).count() == stages["near_duplicates"](spark, docs, root).count()
+    assert stages["repeated_passages"](spark, odd, root).count() == odd.count()
