@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest context in characters, and slots that contexts are hashed to for each length.
+#: Longest context in characters; with its length and the next character it fits a 64-bit code.
 ORDER = 5
-SLOTS = 1 << 15
 ALPHABET = 256
 
 
@@ -55,39 +54,51 @@ def matching_rule(rules: dict[str, bool], host: Column, path: Column) -> tuple[C
     return rule.cast("string"), allowed.cast("boolean")
 
 
-def _slots(data: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of each character's context, and of the context with the character, for every context length.
+def _pairs(data: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A code of each character with the context before it, for every context length.
 
-    ``known`` says how many characters of its own URL stand before each one.
+    It holds the length, the context and the character in this order, so no two
+    pairs share a code. It is -1 where the URL has fewer characters before that ``place``.
     """
-    context = np.zeros((ORDER + 1, len(data)), np.int64)
-    pair = np.zeros_like(context)
-    code = np.zeros(len(data), np.uint64)
+    pairs = np.zeros((ORDER + 1, len(data)), np.int64)
+    context = np.zeros(len(data), np.int64)
     for n in range(ORDER + 1):
         if n:
-            code[n:] = (code[n:] << np.uint64(8)) | data[:-n]
-        mixed = (code * np.uint64(ORDER + 1) + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-        context[n] = (mixed >> np.uint64(40)) % np.uint64(SLOTS)
-        with_next = (mixed ^ data) * np.uint64(0xC2B2AE3D27D4EB4F)
-        pair[n] = (with_next >> np.uint64(40)) % np.uint64(SLOTS)
-        # A shorter start of the URL is no context of this length.
-        context[n][known < n] = -1
-    return context, pair
+            context[n:] = (context[n:] << 8) | data[:-n]
+        pairs[n] = np.where(place < n, -1, (n << (8 * ORDER + 8)) | (context << 8) | data)
+    return pairs
 
 
 def _characters(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All characters in a row, each one's place in its URL, and its URL's number."""
     size = np.array([len(u) for u in urls], np.int64)
-    data = np.frombuffer(b"".join(urls), np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"".join(urls), np.uint8).astype(np.int64)
     return data, np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size), np.repeat(np.arange(len(urls)), size)
 
 
+class Counts:
+    """How often each code occurs in rejected (0) and accepted (1) URLs."""
+
+    def __init__(self, codes: np.ndarray, side: np.ndarray, times: np.ndarray) -> None:
+        self.codes, row = np.unique(codes, return_inverse=True)
+        # The last column is that of codes never seen.
+        self.times = np.zeros((2, len(self.codes) + 1))
+        np.add.at(self.times, (side, row), times)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The two counts of each code."""
+        at = np.searchsorted(self.codes, codes)
+        known = at < len(self.codes)
+        known[known] = self.codes[at[known]] == codes[known]
+        return self.times[:, np.where(known, at, -1)]
+
+
 @dataclass
 class UrlModel:
-    """How often each context, and each context with its next character, occurs in rejected (0) and accepted (1) URLs."""
+    """The exact counts of each context, and of each context with its next character."""
 
-    contexts: np.ndarray
-    pairs: np.ndarray
+    contexts: Counts
+    pairs: Counts
     threshold: float = 0.0
 
     def scores(self, urls: list[bytes]) -> np.ndarray:
@@ -95,15 +106,11 @@ class UrlModel:
         if not urls:
             return np.zeros(0)
         data, place, row = _characters(urls)
-        context, pair = _slots(data, place)
         chance = np.full((2, len(data)), 1 / ALPHABET)
-        for n in range(ORDER + 1):
-            there = context[n] >= 0
-            for side in (0, 1):
-                # Each longer context counts for as much as it has been seen, on top of the shorter ones.
-                seen, next_seen = self.contexts[side, n][context[n]], self.pairs[side, n][pair[n]]
-                chance[side] = np.where(there, (np.minimum(next_seen, seen) + 2 * chance[side]) / (seen + 2),
-                                        chance[side])
+        for pairs in _pairs(data, place):
+            # Each longer context counts for as much as it has been seen, on top of the shorter ones.
+            longer = (self.pairs.of(pairs) + 2 * chance) / (self.contexts.of(pairs >> 8) + 2)
+            chance = np.where(pairs >= 0, longer, chance)
         gain = np.bincount(row, np.log(chance[1]) - np.log(chance[0]), len(urls))
         return gain / np.maximum([len(u) for u in urls], 1)
 
@@ -115,7 +122,8 @@ def _model_text(url: str | None) -> bytes:
 def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Learn from ``labelled(url, accepted)``; rows with a null in either are left out.
 
-    Spark adds up the counts of all distinct URLs; the tables have a fixed size.
+    Spark adds up the counts of all distinct URLs. The model has a row for every
+    context and next character found, so it grows with the variety of the URLs.
     A tenth of the URLs, chosen by hash, is kept out of them to set the threshold
     where both kinds of error are equally frequent.
     """
@@ -124,25 +132,18 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     spare = F.pmod(F.xxhash64("url"), F.lit(10)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, ORDER + 1, SLOTS), np.int64)
         for batch in batches:
             side = batch["accepted"].to_numpy(zero_copy_only=False)
             data, place, row = _characters([_model_text(u) for u in batch["url"].to_pylist()])
-            context, pair = _slots(data, place)
-            for n in range(ORDER + 1):
-                there = context[n] >= 0
-                for s in (0, 1):
-                    use = there & (side[row] == s)
-                    total[0, s, n] += np.bincount(context[n][use], minlength=SLOTS)
-                    total[1, s, n] += np.bincount(pair[n][use], minlength=SLOTS)
-        slot = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(slot), pa.array(total.ravel()[slot])], ["slot", "n"])
-
-    sums = urls.where(~spare).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(2 * 2 * (ORDER + 1) * SLOTS)
-    total[sums["slot"]] = sums["n"]
-    contexts, pairs = total.reshape(2, 2, ORDER + 1, SLOTS)
-    model = UrlModel(contexts, pairs)
+            pairs = _pairs(data, place)
+            found, times = np.unique((2 * pairs + side[row])[pairs >= 0], return_counts=True)
+            yield pa.record_batch([pa.array(found >> 1), pa.array((found & 1).astype(np.int32)), pa.array(times)],
+                                  ["pair", "accepted", "n"])
+
+    sums = (urls.where(~spare).mapInArrow(count, "pair long, accepted int, n long").groupBy("pair", "accepted")
+            .agg(F.sum("n").alias("n")).toArrow())
+    pair, side, times = (sums[name].to_numpy() for name in ("pair", "accepted", "n"))
+    model = UrlModel(Counts(pair >> 8, side, times), Counts(pair, side, times))
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

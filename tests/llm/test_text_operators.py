@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -197,3 +198,28 @@ def test_fixity_audit_names_damaged_records(spark):
     found = audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(other, schema)).collect()
     assert {(r.offset, r.status) for r in found} == {(250_000, "altered"), (500_000, "missing"), (0, "extra")}
     assert audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(rows, schema)).count() == 0
+
+
+def test_url_scores_rest_on_exact_counts(spark):
+    r = random.Random(6)
+    # Made-up URLs with far more contexts than a small table holds.
+    rows = [("".join(r.choices("abcdefghijklmnop/.", k=30)), i % 2 == 0) for i in range(6000)]
+    urls = spark.createDataFrame(rows, "url string, accepted boolean")
+    seen = Counter()
+    for url, side in urls.where("pmod(xxhash64(url), 10) != 0").collect():
+        for i in range(len(url)):
+            for n in range(min(i, 5) + 1):
+                seen.update([(side, url[i - n:i]), (side, url[i - n:i], url[i])])
+
+    def score(url):
+        gain = 0
+        for i in range(len(url)):
+            chance = {True: 1 / 256, False: 1 / 256}
+            for n in range(min(i, 5) + 1):
+                chance = {s: (seen[s, url[i - n:i], url[i]] + 2 * p) / (seen[s, url[i - n:i]] + 2)
+                          for s, p in chance.items()}
+            gain += np.log(chance[True] / chance[False])
+        return gain / len(url)
+
+    some = [url for url, _ in rows[:50]] + ["zz", "a"]
+    assert np.allclose(fit_url_model(urls).scores([u.encode() for u in some]), [score(u) for u in some])
