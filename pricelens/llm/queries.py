@@ -15,6 +15,7 @@ from pricelens.llm.language import fit_language_model, held_out, identify_langua
 from pricelens.llm.neighbours import nearest_vectors
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.passages import remove_repeats
+from pricelens.llm.phrases import mine_phrases
 from pricelens.llm.quality import fit_grade_model, grade_documents
 from pricelens.llm.sentencepieces import encode_and_decode
 from pricelens.llm.simhash import near_duplicates
@@ -94,3 +95,8 @@ def sentencepiece_job(spark: SparkSession, root: str) -> DataFrame:
         model = file.read()
     decoded = encode_and_decode(docs, model)
     return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "text")
+
+
+def mine_phrases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases whose words most belong together."""
+    return mine_phrases(read_table(spark, root, "documents"), min_count=100, max_words=5, top=2000)

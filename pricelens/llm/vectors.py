@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,3 +42,35 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
     lists = column.combine_chunks()
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+
+
+def searched_by_shard(base: DataFrame, queries: DataFrame, shards: int, build: Callable[[pa.Table], object],
+                      search: Callable[[object, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``search(index, queries)`` finds for every query in every shard of ``base``.
+
+    ``build`` makes a shard's index from its rows once, and the queries then
+    stream past it in batches, however many there are. Both tables have ``vec_id``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, rows, index = None, [], None
+        for batch in batches:
+            kind = batch["shard"].to_numpy() * 2 + batch["asked"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(kind)) + 1).tolist(), len(kind)]
+            for at, end in zip(edges, edges[1:], strict=False):
+                if at == end:
+                    continue
+                part = batch.slice(at, end - at)
+                if kind[at] // 2 != shard:
+                    shard, rows, index = kind[at] // 2, [], None
+                if not kind[at] % 2:
+                    rows.append(part)
+                    continue
+                if rows:
+                    index, rows = build(pa.Table.from_batches(rows)), []
+                if index is not None:
+                    yield search(index, part)
+
+    asked = copied(queries, "shard", shards).withColumn("asked", F.lit(1))
+    both = dealt(base, "shard", shards).withColumn("asked", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    return both.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asked").mapInArrow(run, schema)
