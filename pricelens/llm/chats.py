@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 MARKERS = ("<turn>", "<text>", "</turn>")
 ESCAPE = re.compile(r"<(\\*(?:turn>|text>|/turn>))")
 UNESCAPE = re.compile(r"<\\(\\*(?:turn>|text>|/turn>))")
+#: Where byte-level tokenizers split a text before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A conversation goes on in a further row after so many tokens, at the end of a turn.
 ROW_TOKENS = 1 << 18
-#: Texts that the tokenizer gets at a time.
+#: Turns or conversations that are handled at a time.
 BATCH = 500
 
 
@@ -39,34 +42,27 @@ def unescape(text: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(content: bytes):
-    from tokenizers import Tokenizer
+def _tokenizer(ranks: bytes):
+    """A byte-level tokenizer without control strings from its rank file's content, and its first free id."""
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_buffer(content)
-    # The tokenizer's own control strings are ordinary text here.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    listed = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=listed, special_tokens={}), max(listed.values()) + 1
 
 
-def _encoded_turns(content: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded_turns(ranks: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each turn's ids with its markers, little-endian, and the number of ids before its text."""
-    tokenizer = _tokenizer(content)
-    first = tokenizer.get_vocab_size()
+    tokenizer, first = _tokenizer(ranks)
     turn, text_mark, end = ([first + i] for i in range(3))
-    roles: dict = {}
     for batch in batches:
+        roles: dict = {}
         for at in range(0, batch.num_rows, BATCH):
             part = batch.slice(at, BATCH)
             names = [escape(role or "") for role in part["role"].to_pylist()]
-            new = list(set(names) - roles.keys())
-            roles |= zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True)
-            texts = tokenizer.encode_batch([escape(text or "") for text in part["text"].to_pylist()],
-                                           add_special_tokens=False)
-            ids = [np.array(turn + roles[name] + text_mark + text.ids + end, "<u4").tobytes()
-                   for name, text in zip(names, texts, strict=True)]
+            roles |= {name: tokenizer.encode_ordinary(name) for name in set(names) - roles.keys()}
+            ids = [np.array(turn + roles[name] + text_mark + tokenizer.encode_ordinary(escape(text or "")) + end,
+                            "<u4").tobytes() for name, text in zip(names, part["text"].to_pylist(), strict=True)]
             before = [len(roles[name]) + 2 for name in names]
-            if len(roles) > 10_000:
-                roles.clear()
             yield pa.record_batch([part["conv_id"], part["turn"], part["role"], pa.array(ids, pa.binary()),
                                    pa.array(before, pa.int32())], ["conv_id", "turn", "role", "ids", "before"])
 
@@ -101,10 +97,10 @@ def _sequences(learned: frozenset, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield joined()
 
 
-def format_chats(conversations: DataFrame, tokenizer: bytes, learned_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
+def format_chats(conversations: DataFrame, ranks: bytes, learned_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """``(conv_id, start, token_ids, loss_mask)`` of ``conversations(conv_id, turn, role, text)``.
 
-    ``tokenizer`` is the content of a lossless tokenizer's JSON file. The mask is
+    ``ranks`` is the content of a byte-level tokenizer's rank file. The mask is
     true for the text, without markers, of turns by ``learned_roles``. A very long
     conversation takes several rows; ``start`` counts its tokens in earlier rows.
     Rows of a conversation are in one partition, in order.
@@ -115,7 +111,7 @@ def format_chats(conversations: DataFrame, tokenizer: bytes, learned_roles: tupl
     """
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"),
                                  F.col("text").cast("string"))
-    encoded = turns.mapInArrow(lambda batches: _encoded_turns(tokenizer, batches),
+    encoded = turns.mapInArrow(lambda batches: _encoded_turns(ranks, batches),
                                "conv_id long, turn long, role string, ids binary, before int")
     learned = frozenset(learned_roles)
     return encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "ids").mapInArrow(
@@ -123,22 +119,15 @@ def format_chats(conversations: DataFrame, tokenizer: bytes, learned_roles: tupl
         "conv_id long, start long, token_ids array<int>, loss_mask array<boolean>")
 
 
-def _turns_read(tokenizer, row_ids: list[np.ndarray], masks: list[np.ndarray]) -> Iterator[list[tuple[str, str, bool]]]:
-    """``(role, text, learned)`` of the turns in each row, as written."""
-    first, parts, sizes, learned = tokenizer.get_vocab_size(), [], [], []
-    for ids, mask in zip(row_ids, masks, strict=True):
-        marks = np.flatnonzero(ids >= first)
-        for start, text, end in marks.reshape(-1, 3):
-            parts += [ids[start + 1:text].tolist(), ids[text + 1:end].tolist()]
-            learned.append(bool(mask[text + 1:end].any()))
-        sizes.append(len(marks) // 3)
-    written = tokenizer.decode_batch(parts, skip_special_tokens=False)
-    turns = list(zip(written[::2], written[1::2], learned, strict=True))
-    for size, end in zip(sizes, np.cumsum(sizes), strict=True):
-        yield turns[end - size:end]
+def _turns_read(ranks: bytes, ids: np.ndarray, mask: np.ndarray) -> Iterator[tuple[str, str, bool]]:
+    """``(role, text, learned)`` of the turns in a row, as written."""
+    tokenizer, first = _tokenizer(ranks)
+    for start, text, end in np.flatnonzero(ids >= first).reshape(-1, 3).tolist():
+        role, words = (tokenizer.decode_bytes(part.tolist()).decode() for part in (ids[start + 1:text], ids[text + 1:end]))
+        yield role, words, bool(mask[text + 1:end].any())
 
 
-def chat_checksums(formatted: DataFrame, tokenizer: bytes) -> DataFrame:
+def chat_checksums(formatted: DataFrame, ranks: bytes) -> DataFrame:
     """Checksums of what ``format_chats`` wrote, read back from its tokens, one row a conversation.
 
     ``turns_sha256`` is of each turn's role and text, each followed by a line end;
@@ -148,7 +137,7 @@ def chat_checksums(formatted: DataFrame, tokenizer: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, conv, state, done = _tokenizer(tokenizer), None, None, []
+        state, done = None, []
 
         def rows() -> pa.RecordBatch:
             names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -162,12 +151,12 @@ def chat_checksums(formatted: DataFrame, tokenizer: bytes) -> DataFrame:
                 part = batch.slice(at, BATCH)
                 ids, masks = ([part[name][i].values.to_numpy(zero_copy_only=False) for i in range(part.num_rows)]
                               for name in ("token_ids", "loss_mask"))
-                convs = zip(part["conv_id"].to_pylist(), part["start"].to_pylist(), strict=True)
-                for (conv, start), turns in zip(convs, _turns_read(reader, ids, masks), strict=True):
+                places = (part["conv_id"].to_pylist(), part["start"].to_pylist())
+                for conv, start, row_ids, mask in zip(*places, ids, masks, strict=True):
                     if not start:
                         state = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                         done.append(state)
-                    for role, text, learned in turns:
+                    for role, text, learned in _turns_read(ranks, row_ids, mask):
                         plain = unescape(text)
                         state[1] += 1
                         state[2].update(f"{unescape(role)}\n{plain}\n".encode())

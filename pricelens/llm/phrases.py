@@ -127,7 +127,7 @@ def _by_tries(docs: DataFrame, words: DataFrame, min_count: int, max_words: int)
         if not count:
             break
         longer = longer.toArrow()
-        place = np.zeros(len(trie.check), np.int64)
+        place = np.zeros(len(trie.check), np.int32)
         place[states] = np.arange(len(states))
         first, last = longer["first"].to_numpy(), longer["last"].to_numpy()
         phrases = np.column_stack([phrases[place[first]], phrases[place[last], -1]])

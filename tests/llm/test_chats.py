@@ -16,8 +16,8 @@ PARTS = ["<turn>", "</turn>", "<text>", "<", "\\", "<\\turn>", "<\\\\/turn>", "t
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+def ranks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return file.read()
 
 
@@ -28,7 +28,7 @@ def test_escaped_texts_hold_no_marker_and_come_back(text):
 
 
 @pytest.mark.parametrize("row_tokens", [1 << 18, 5])
-def test_conversations_come_back(spark, tokenizer, monkeypatch, row_tokens):
+def test_conversations_come_back(spark, ranks, monkeypatch, row_tokens):
     monkeypatch.setattr(chats, "ROW_TOKENS", row_tokens)
     r = random.Random(8)
     # Made-up turns, with nulls, repeated turns and strings that look like markers.
@@ -37,8 +37,8 @@ def test_conversations_come_back(spark, tokenizer, monkeypatch, row_tokens):
             for conv in range(40) for turn in range(r.randrange(9))]
     rows += [(50, 1, "assistant", "same")] * 3 + [(51, None, "user", "first"), (51, 0, "assistant", "second"),
                                                   (None, 0, "assistant", "no id")]
-    formatted = format_chats(spark.createDataFrame([(*row, 9, "x") for row in rows], TURNS).repartition(5), tokenizer)
-    found = {row.conv_id: tuple(row)[1:] for row in chat_checksums(formatted, tokenizer).collect()}
+    formatted = format_chats(spark.createDataFrame([(*row, 9, "x") for row in rows], TURNS).repartition(5), ranks)
+    found = {row.conv_id: tuple(row)[1:] for row in chat_checksums(formatted, ranks).collect()}
     wanted = {}
     for conv in {row[0] for row in rows}:
         turns = sorted((row for row in rows if row[0] == conv), key=lambda row: -1 if row[1] is None else row[1])
@@ -50,13 +50,14 @@ def test_conversations_come_back(spark, tokenizer, monkeypatch, row_tokens):
     assert found == wanted
 
 
-def test_mask_covers_the_learned_text_alone(spark, tokenizer):
+def test_mask_covers_the_learned_text_alone(spark, ranks):
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_buffer(tokenizer).encode
-    size = Tokenizer.from_buffer(tokenizer).get_vocab_size()
+    # The same vocabulary in another library's format; its last id is a control string.
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    size = 50_256
     turns = [(1, 0, "user", "hello", 0, ""), (1, 1, "assistant", "good day", 0, "")]
-    row = format_chats(spark.createDataFrame(turns, TURNS), tokenizer).first()
+    row = format_chats(spark.createDataFrame(turns, TURNS), ranks).first()
     wanted = [(size, False), *((i, False) for i in encode("user").ids), (size + 1, False),
               *((i, False) for i in encode("hello").ids), (size + 2, False), (size, False),
               *((i, False) for i in encode("assistant").ids), (size + 1, False),
@@ -64,5 +65,5 @@ def test_mask_covers_the_learned_text_alone(spark, tokenizer):
     assert list(zip(row.token_ids, row.loss_mask, strict=True)) == wanted
 
 
-def test_an_empty_table_has_no_conversations(spark, tokenizer):
-    assert chat_checksums(format_chats(spark.createDataFrame([], TURNS), tokenizer), tokenizer).count() == 0
+def test_an_empty_table_has_no_conversations(spark, ranks):
+    assert chat_checksums(format_chats(spark.createDataFrame([], TURNS), ranks), ranks).count() == 0
