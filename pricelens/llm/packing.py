@@ -18,39 +18,70 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import settled, utf8
+from pricelens.llm.common import settled
 from pricelens.llm.tokens import WordEncoder
+from pricelens.llm.words import Words, split_words, text_parts
 
 #: Token id written after each document.
 END_ID = 0
+#: Bytes of text that are encoded at a time.
+PART_BYTES = 2 << 20
 
+#: Words of small Latin letters (two bytes for those beyond ASCII) or of few marks need no normalising.
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[.,!?;:]")
+PROBES = ["a", "the", "zqxv", "sequences", "internationalisation", "stra\u00dfe", "\u00e9t\u00e9", "\u00f1", ".", ","]
 
-#: Words that need no normalising and split at most before a last mark.
-PLAIN = re.compile(rb"[a-z]+[.,]?")
-PROBES = [b"a", b"the", b"zqxv", b"sequences", b"documents.", b"internationalisation,"]
+
+def marks_apart(text: np.ndarray) -> np.ndarray:
+    """Where a Latin letter and an ASCII mark meet, which tokenizers of words never join.
+
+    Apostrophes and the marks of control strings such as ``<|end|>`` stay with their words.
+    """
+    kind = np.zeros(256, np.uint8)
+    kind[list(b"abcdefghijklmnopqrstuvwxyz")] = 1
+    kind[list(b".,;:!?()[]{}\"#$%&*+-/=@\\^_`~")] = 2
+    found = kind[text]
+    # Letters of two bytes from 0xC3 on, all but the signs for times and divided by.
+    wide = np.flatnonzero(text[:-1] == 0xC3)
+    wide = wide[(text[wide + 1] != 0x97) & (text[wide + 1] != 0xB7)]
+    found[wide] = found[wide + 1] = 1
+    out = np.zeros(len(text), bool)
+    out[1:] = found[1:] * found[:-1] == 2
+    return out
+
+
+def split_texts(texts: pa.Array) -> Words:
+    """The words of texts for ``word_encoder``; lower-casing only saves it work.
+
+    Next to control strings, which only count as written, letters stay as they are.
+    """
+    control = pc.any(pc.match_substring(texts, "<|")).as_py()
+    return split_words(texts, lower=not control, apart=marks_apart)
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_path: str) -> WordEncoder:
-    """Ids by a tokenizer that drops white space, without special tokens added; words are UTF-8 bytes.
+def word_encoder(tokenizer_data: bytes) -> WordEncoder:
+    """Ids by a lower-casing tokenizer that drops white space, without special tokens added; words are UTF-8 bytes.
 
     Plain words go straight to the tokenizer's model, if that gives the same ids.
     A Python worker keeps the encoder, with the words it knows, for its next tasks.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer = Tokenizer.from_buffer(tokenizer_data)
     model_ids = tokenizer.model.tokenize
+    # Byte-level models write bytes that can't be printed as characters from 256 on, in order.
+    hidden = [*range(33), *range(127, 161), 173]
+    written = {byte: 256 + place for place, byte in enumerate(hidden)}
 
     def plain_ids(word: bytes) -> list[int]:
-        text = word.decode()
-        parts = (text,) if text[-1] not in ".," else (text[:-1], text[-1])
-        return [token.id for part in parts for token in model_ids(part)]
+        return [token.id for token in model_ids(word.decode("latin-1").translate(written))]
 
-    direct = all(plain_ids(w) == tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in PROBES)
+    direct = all(plain_ids(w.encode()) == tokenizer.encode(w, add_special_tokens=False).ids for w in PROBES)
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         plain = [direct and PLAIN.fullmatch(w) is not None for w in words]
@@ -72,19 +103,20 @@ def word_encoder(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(encode)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer_data: bytes, max_tokens: int) -> DataFrame:
     """``(doc_id, piece, start, length, token_ids)``: each document's ids and an end id, cut at ``max_tokens``.
 
     ``token_ids`` holds little-endian unsigned 32-bit numbers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_data)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            at = 0
+            for texts in text_parts(batch["text"], PART_BYTES):
+                part, at = batch.slice(at, len(texts)), at + len(texts)
                 rows: dict[str, list] = {"row": [], "piece": [], "start": [], "length": [], "token_ids": []}
-                for row, ids in enumerate(encoder.encode_all([(t or b"").split() for t in utf8(part["text"])])):
+                for row, ids in enumerate(encoder.encode_split(split_texts(texts))):
                     data = np.append(ids, END_ID).astype("<u4").tobytes()
                     for piece, start in enumerate(range(0, len(data), 4 * max_tokens)):
                         cut = data[start:start + 4 * max_tokens]
@@ -150,13 +182,17 @@ def packing_plan(counts: dict[int, int], max_tokens: int) -> list[tuple[int, dic
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into as few sequences of at most ``max_tokens`` tokens as the method finds.
 
+    ``tokenizer_path`` is read where this is called and sent to the executors. The
+    tokenizer must lower-case texts and drop white space.
+
     One row per piece: ``doc_id, piece, start, length, token_ids, sequence_id,
     offset``. A document's tokens end with id 0; only documents longer than a
     sequence are cut. The pieces of a sequence follow each other without gaps.
     Null, empty and blank texts are the end id alone. Repeated rows and rows
     without an id are packed like others.
     """
-    pieces = settled(tokenised_pieces(docs, tokenizer_path, max_tokens), "pieces")
+    with open(tokenizer_path, "rb") as file:
+        pieces = settled(tokenised_pieces(docs, file.read(), max_tokens), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan, used, slots, sequences = packing_plan(counts, max_tokens), {}, [], 0
     for times, pattern in plan:

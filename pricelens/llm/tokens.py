@@ -12,6 +12,8 @@ from itertools import chain
 
 import numpy as np
 
+from pricelens.llm.words import Words
+
 #: Distinct words whose ids a worker keeps before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -49,6 +51,20 @@ class WordEncoder:
         self.start[known + 1:known + 1 + len(new)] = at + np.cumsum(np.bincount(of, minlength=len(new)))
         self.place.update(zip(new, range(known, known + len(new)), strict=True))
 
+    def _ids(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and where each word's ids end."""
+        first = self.start[places]
+        ends = np.concatenate([[0], np.cumsum(self.start[places + 1] - first)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], np.diff(ends))], ends
+
+    def encode_split(self, words: Words) -> list[np.ndarray]:
+        """The ids of each text that was split into ``words``."""
+        distinct = words.distinct.to_pylist()
+        self._learn(set(distinct))
+        known = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        ids, ends = self._ids(known[words.codes])
+        return np.split(ids, ends[words.ends[1:-1]])
+
     def encode_all(self, texts: list[list], words_at_once: int = 200_000) -> list[np.ndarray]:
         """The ids of each text."""
         out, part, count = [], [], 0
@@ -60,9 +76,7 @@ class WordEncoder:
             words = list(chain.from_iterable(part))
             self._learn(set(words))
             places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-            first = self.start[places]
-            ends = np.concatenate([[0], np.cumsum(self.start[places + 1] - first)])
-            ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], np.diff(ends))]
+            ids, ends = self._ids(places)
             out += np.split(ids, ends[np.cumsum([len(t) for t in part])[:-1]])
             part, count = [], 0
         return out

@@ -6,7 +6,7 @@ Python only handles distinct words, which are far fewer than words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,10 +42,12 @@ def text_parts(texts: pa.Array, most: int = PART_BYTES) -> Iterator[pa.Array]:
         at = end
 
 
-def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"", lower: bool = False) -> Words:
+def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"", lower: bool = False,
+                apart: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
     """The words between ``gaps`` and ``stops``, as UTF-8 bytes; a null text has none.
 
     ``gaps`` and ``stops`` are ASCII characters; ``lower`` turns A-Z into a-z.
+    ``apart`` tells for the bytes of the texts where a new word starts without a gap.
     """
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
@@ -53,12 +55,14 @@ def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"",
     text = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     table = np.arange(256, dtype=np.uint8)
-    if lower:
-        table[ord("A"):ord("Z") + 1] += 32
+    table[ord("A"):ord("Z") + 1] += 32
     inside = np.ones(256, bool)
     inside[list(gaps + stops)] = False
 
     letter, first = inside[text], np.zeros(len(text) + 1, bool)
+    text = table[text] if lower else text
+    if apart:
+        first[:-1] = apart(text)
     first[offsets] = True
     before, after = np.append(False, letter[:-1]), np.append(letter[1:], False)
     start = np.flatnonzero(letter & (~before[:len(text)] | first[:-1]))
@@ -74,5 +78,5 @@ def split_words(texts: pa.Array, gaps: bytes = WHITE_SPACE, stops: bytes = b"",
         begins[1:] |= passed[1:] != passed[:-1]
     places = np.append(0, np.cumsum(end - start))
     words = pa.Array.from_buffers(pa.large_binary(), len(start),
-                                  [None, pa.py_buffer(places), pa.py_buffer(table[text[letter]])]).dictionary_encode()
+                                  [None, pa.py_buffer(places), pa.py_buffer(text[letter])]).dictionary_encode()
     return Words(words.indices.to_numpy(), words.dictionary, ends, begins)
