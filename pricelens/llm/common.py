@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.session import run_folder
 
@@ -21,6 +22,31 @@ def settled(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` that no other row has."""
+    return docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()
+
+
+def numbered(docs: DataFrame, number: str) -> DataFrame:
+    """Add column ``number``, which no two rows share and which follows the order of ``doc_id``, nulls last.
+
+    It is ``doc_id`` itself if that is unique already. Otherwise the rows are
+    sorted and written once, so that every later read finds the same numbers.
+    """
+    if has_own_ids(docs):
+        return docs.withColumn(number, F.col("doc_id").cast("long"))
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*docs.columns))
+    return settled(in_order.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first longer form of it that is no column of ``df`` yet."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 200_000) -> Iterator[pa.Table]:
     """Join sorted batches into tables of about ``rows`` rows that never cut a group of equal ``keys``."""
     held: list[pa.RecordBatch] = []

@@ -9,7 +9,6 @@ scored with two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ MAX_GRAM = 4
 SLOTS = 1 << 16
 BATCH = 256
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
@@ -67,10 +65,11 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 400, landm
     a hash of the id. Executors turn them into n-gram bits, so the driver
     receives a fixed number of bytes a text however long the texts are.
     """
-    usable = labelled.where("text is not null and lang is not null")
-    chosen = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
+    usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    # Rows that repeat an id in a language count as one, so that the sample keeps its size.
+    chosen = (usable.groupBy("lang", "doc_id").agg(F.xxhash64("doc_id").alias("h"))
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id")))
-              .where(F.col("n") <= texts_per_language).select("doc_id", "n"))
+              .where(F.col("n") <= texts_per_language).select("doc_id", "lang", "n"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +79,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 400, landm
                 yield pa.record_batch([part["lang"], part["n"], pa.array([b.tobytes() for b in bits])],
                                       ["lang", "n", "bits"])
 
-    rows = (usable.join(chosen, "doc_id").select("text", "lang", "n")
+    rows = (usable.join(chosen, ["doc_id", "lang"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
             .mapInArrow(run, "lang string, n int, bits binary").toPandas().sort_values(["lang", "n", "bits"]))
     languages = sorted(set(rows["lang"]))
     if not languages:
@@ -115,7 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch["text"].to_pylist()
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            written = [i for i, t in enumerate(texts) if model.languages and t and LETTER.search(t)]
+            written = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
             for at in range(0, len(written), BATCH):
                 rows = written[at:at + BATCH]
                 out = model.scores(gram_presence([texts[i] for i in rows]))

@@ -125,10 +125,11 @@ def nearest_vectors(base: DataFrame, queries: DataFrame, top: int = 20) -> DataF
     compared with rows of its own id. The score is the inner product in double
     precision, and ties go to the smaller id. Null and zero vectors, those with a
     null or non-finite component, and rows without an id take no part. Repeated
-    rows count once. If there are fewer candidates, all are returned.
+    rows of an id count once, as the smallest. If there are fewer candidates, all are returned.
     """
     base, queries = (df.where(F.col("vec_id").isNotNull() & vectors.usable()).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
+        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).groupBy("vec_id").agg(
+        F.min("embedding").alias("embedding"))
         for df in (base, queries))
     base, queries = settled(base, "vectors"), settled(queries, "vector-queries")
     shards = vectors.pieces(base.count(), vectors.SHARD_ROWS, vectors.SHARDS)

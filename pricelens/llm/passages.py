@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import settled, utf8, whole_groups
+from pricelens.llm.common import has_own_ids, numbered, settled, utf8, whole_groups
 from pricelens.llm.suffixes import repeated_starts
 
 #: Share of a string that its anchor takes.
@@ -184,7 +184,16 @@ def _search(length: int):
     return run
 
 
-def _cut(length: int):
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a removed stretch that begins and ends between characters."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def _cut(length: int, whole_characters: bool):
     """Each document without the bytes that its runs of repeated starts cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +209,8 @@ def _cut(length: int):
                     new = np.concatenate([[True], start[1:] > end[:-1]])
                     spans = list(zip(start[new].tolist(), end[np.append(np.flatnonzero(new)[1:], len(end)) - 1].tolist(),
                                      strict=True))
+                if whole_characters:
+                    spans = [span for span in (_whole_characters(text, *x) for x in spans) if span[0] < span[1]]
                 edges = [0, *(x for span in spans for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((kept, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
@@ -211,16 +222,27 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans, kept_sha256)`` of every row of ``docs(doc_id, text)``.
 
-    ``kept`` holds the UTF-8 bytes left of the text; a cut may fall within a
-    character. Texts are judged as they come, not after removals. Null texts
-    count as empty, and texts shorter than ``length`` keep every byte. Rows
-    without an id are compared with nothing. Rows that repeat an id are taken for
-    one document: they lose what they repeat of others and of themselves, but not
-    all of each other.
+    ``kept`` holds the UTF-8 bytes left of the text. A cut may fall within a
+    character, unless ``whole_characters`` asks to keep those that are only partly
+    repeated. Texts are judged as they come, not after removals. Null texts count
+    as empty, and texts shorter than ``length`` keep every byte. Every row is a
+    document of its own: rows that repeat an id follow each other in an order that
+    depends on their content, and rows without an id come last. Other columns are
+    ignored.
     """
+    docs = _documents(docs)
+    if has_own_ids(docs):
+        return _without_repeats(docs, length, whole_characters)
+    rows = numbered(docs, "number")
+    cut = _without_repeats(rows.select(F.col("number").alias("doc_id"), "text"), length, whole_characters)
+    return cut.withColumnRenamed("doc_id", "number").join(rows.select("number", "doc_id"), "number").select(cut.columns)
+
+
+def _without_repeats(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
+    """``remove_repeats`` for rows with ids of their own."""
     runs = _runs(docs, length, frequent_anchors(docs, length))
     marks = settled(runs.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
                     .mapInArrow(_compare_runs, MARKS), "repeated-runs")
@@ -232,4 +254,4 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     repeated = marks.where("key is null").unionByName(found).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
     return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        _cut(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        _cut(length, whole_characters), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

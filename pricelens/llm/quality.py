@@ -64,16 +64,17 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - value[:, None], -500, 500)))
 
 
-def fit_grade_model(rated: DataFrame, max_texts: int = 10_000, min_texts: int = 20, rounds: int = 150,
-                    penalty: float = 0.4) -> GradeModel:
-    """Learn from ``rated(doc_id, text, grade)`` with grades 0, 1, 2, ...; rows with a null grade are left out.
+def fit_grade_model(rated: DataFrame, grades: int = 3, max_texts: int = 10_000, min_texts: int = 20,
+                    rounds: int = 150, penalty: float = 0.4) -> GradeModel:
+    """Learn from ``rated(doc_id, text, grade)`` with grades from 0 to ``grades - 1``; rows with others are left out.
 
     The fit takes about ``max_texts`` rows at most, chosen by a hash of the id,
     as hash slots that the executors compute. Slots seen in fewer than
     ``min_texts`` of them get no weight, and ``penalty`` drives the weights of
-    words that tell little to zero. Without rows every text has the same value.
+    words that tell little to zero. Rows that repeat an id count as one, the worst
+    grade first. Grades may be missing; without any rows every text has the same value.
     """
-    rated = rated.where("grade is not null")
+    rated = rated.select("doc_id", "text", "grade").where(F.col("grade").between(0, grades - 1))
     share = min(1.0, max_texts / max(rated.count(), 1))
     chosen = rated.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
@@ -84,15 +85,18 @@ def fit_grade_model(rated: DataFrame, max_texts: int = 10_000, min_texts: int =
             yield pa.record_batch([batch["doc_id"], batch["grade"], pa.array(found, pa.binary())],
                                   ["doc_id", "grade", "slots"])
 
-    rows = (chosen.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("grade").cast("int"))
+    own = chosen.groupBy("doc_id").agg(F.min(F.struct("grade", "text")).alias("row"))
+    rows = (own.select(F.col("doc_id").cast("long"), F.col("row.text").cast("string").alias("text"),
+                       F.col("row.grade").cast("int").alias("grade"))
             .mapInArrow(run, "doc_id long, grade int, slots binary").toPandas().sort_values(["doc_id", "slots"]))
-    return _fit([np.frombuffer(x, np.int32) for x in rows["slots"]], rows["grade"].to_numpy(int),
+    return _fit([np.frombuffer(x, np.int32) for x in rows["slots"]], rows["grade"].to_numpy(int), grades,
                 min_texts, rounds, penalty)
 
 
-def _fit(texts: list[np.ndarray], grade: np.ndarray, min_texts: int, rounds: int, penalty: float) -> GradeModel:
+def _fit(texts: list[np.ndarray], grade: np.ndarray, grades: int, min_texts: int, rounds: int,
+         penalty: float) -> GradeModel:
     """Maximum likelihood by gradient steps with momentum (Adam), each followed by a shrinking of the weights."""
-    levels = max(grade.max(initial=1), 1)
+    levels = grades - 1
     column = np.concatenate([np.zeros(0, np.int32), *texts])
     row = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     kept = np.bincount(column, minlength=SLOTS) >= min_texts

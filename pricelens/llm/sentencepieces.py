@@ -111,7 +111,8 @@ class PieceModel:
 
         Pieces hold the space before a word, never one after a letter, so no piece crosses a cut.
         """
-        text = self.normalise(text)
+        # A marker in the text itself is no different from the one that stands for a space.
+        text = self.normalise(text).replace(MARK, " ")
         if not text:
             return []
         if "  " in text or text[0] == " " or text[-1] == " ":
@@ -142,7 +143,7 @@ def load_piece_encoder(data: bytes) -> tuple[PieceModel, WordEncoder, object]:
                 own = np.array(done.ids, np.uint32)
                 of = np.array(done.word_ids, np.int64)
                 # A closing space is a word without letters, which the library only encodes after others.
-                theirs = [x or [original.piece_to_id(MARK)] for x in original.encode(slices[at + n], num_threads=1)]
+                theirs = [x or [original.piece_to_id(MARK)] for x in original.encode([w.replace(" ", MARK) for w in slices[at + n]], num_threads=1)]
                 if own.tolist() != [i for x in theirs for i in x]:
                     cut = np.split(own, np.cumsum(np.bincount(of, minlength=len(theirs)))[:-1])
                     wrong = next(w for w, a, b in zip(slices[at + n], cut, theirs, strict=True) if a.tolist() != b)

@@ -20,21 +20,51 @@ from pricelens.llm.common import settled
 #: Bytes of a file under one lowest range, and ranges under one range of the next level.
 SPAN = 1 << 16
 FANOUT = 16
+#: How gzip members begin, and the bytes that are unpacked at a time.
+GZIP, PIECE = b"\x1f\x8b\x08", 1 << 16
+
+
+def _gzip_member(content: memoryview, at: int) -> tuple[int, bytes] | None:
+    """Where the gzip member at ``at`` ends, and its content; None if it is damaged."""
+    member, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and end < len(content):
+            piece = content[end:end + PIECE]
+            parts.append(member.decompress(piece))
+            end += len(piece)
+    except zlib.error:
+        return None
+    return (end - len(member.unused_data), b"".join(parts)) if member.eof else None
+
+
+def _gzip_records(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """Each gzip member's place in the file and its content; damaged stretches as they are."""
+    view, at, good = memoryview(content), 0, 0
+    while at >= 0:
+        member = _gzip_member(view, at)
+        if member:
+            if good < at:
+                yield good, content[good:at]
+            yield at, member[1]
+            good = at = member[0]
+            if content.startswith(GZIP, at):
+                continue
+        at = content.find(GZIP, at + 1)
+    if good < len(content):
+        yield good, content[good:]
 
 
 def warc_records(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """``(offset, record)`` of each record of a WARC file, offsets in the uncompressed bytes.
+    """``(offset, record)`` of each record of a WARC file.
 
     A record runs to the next one's start; bytes after a broken header are one
-    last record, so damage there shows too.
+    last record, so damage there shows too. Of a gzip file, each member is a
+    record at its own place in the file, and a damaged stretch is one as it is, up
+    to the next whole member.
     """
-    if content[:2] == b"\x1f\x8b":
-        parts = []
-        while content[:2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(content))
-            content = member.unused_data
-        content = b"".join([*parts, content])
+    if content.startswith(GZIP):
+        yield from _gzip_records(content)
+        return
     at = 0
     while at < len(content):
         head = content.find(b"\r\n\r\n", at)
@@ -64,10 +94,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """``(warc_file, offset, hash)`` with each record's SHA-256; a null record has an empty hash."""
-    return records.where("warc_file is not null and offset is not null").select(
-        F.col("warc_file").cast("string"), F.col("offset").cast("long"),
-        F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("")).alias("hash"))
+    """``(warc_file, offset, hash)`` with each record's SHA-256; a null record has an empty hash.
+
+    Different records at one offset have one hash together, their own in order.
+    """
+    own = F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit(""))
+    return records.where("warc_file is not null and offset is not null").groupBy(
+        F.col("warc_file").cast("string").alias("warc_file"), F.col("offset").cast("long").alias("offset")).agg(
+        F.array_join(F.array_sort(F.collect_set(own)), "+").alias("hash"))
 
 
 def _parents(nodes: DataFrame, place: str, size: int) -> DataFrame:
@@ -99,6 +133,10 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     ``missing`` (not in the replica) or ``extra`` (not in the primary). Rows
     without a file name or offset are left out, and repeated rows count once. Equal
     replicas, and two empty ones, give no rows.
+
+    Records are compared by their offsets: where a loss has moved all later records
+    of a plain file, these are reported too. Replicas that were damaged in place, and
+    records listed with their original offsets, don't have this.
     """
     hashes = [settled(record_hashes(x), "record-hashes") for x in (primary, replica)]
     end = max(x.agg(F.max("offset")).first()[0] or 0 for x in hashes)

@@ -33,3 +33,14 @@ def test_repeated_and_missing_ids_lose_and_add_no_document(spark, data_dir):
         assert kept and kept.items() <= copies(odd).items()
     assert stages["near_duplicates"](spark, odd, root).count() == stages["near_duplicates"](spark, docs, root).count()
     assert stages["repeated_passages"](spark, odd, root).count() == odd.count()
+
+
+def test_the_language_stage_drops_documents_of_other_languages(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("row_id", F.lit("own"))
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs, root)
+    assert kept.columns == docs.columns and kept.where("row_id = 'own'").count() == kept.count()
+    counts = {row["lang"]: row["count"] for row in kept.groupBy("lang").count().collect()}
+    before = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
+    assert counts["en"] > 0.98 * before["en"]
+    assert sum(n for lang, n in counts.items() if lang != "en") <= 0.02 * sum(before.values())

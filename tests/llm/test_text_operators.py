@@ -223,3 +223,89 @@ def test_url_scores_rest_on_exact_counts(spark):
 
     some = [url for url, _ in rows[:50]] + ["zz", "a"]
     assert np.allclose(fit_url_model(urls).scores([u.encode() for u in some]), [score(u) for u in some])
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    r = random.Random(9)
+    # Made up: two different texts under one id, one of which repeats an earlier document.
+    shared, own = ("".join(r.choices("abcdefgh ", k=n)) for n in (300, 400))
+    rows = [(1, shared), (5, own), (5, own[:50] + shared), (None, own), (None, shared + "!")]
+    found = passages.remove_repeats(spark.createDataFrame([(*row, 0, "x") for row in rows],
+                                                          DOCS + ", number int, kept string"), 100).collect()
+    kept = sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in found)
+    assert kept[0] == (0, "") and kept[1][0] == 0 and len(kept[1][1]) == 1
+    assert kept[2] == (1, shared)
+    assert [k for _, k in kept[3:]] in ([own[:50], own], [own, own[:50]], [own[50:], own[:50]], [own[:50], own[50:]])
+
+
+def test_cuts_can_keep_whole_characters(spark):
+    rows = [(1, "é" + "ab" * 30), (2, "è" + "ab" * 30 + "ü"), (3, "x" + "ab" * 30 + "û")]
+    found = passages.remove_repeats(spark.createDataFrame(rows, DOCS), 20, whole_characters=True).collect()
+    assert {row.doc_id: bytes(row.kept).decode()[:1] for row in found} == {1: "é", 2: "è", 3: "x"}
+    assert all(bytes(row.kept).decode()[-1] in "abüû" for row in found)
+
+
+def test_language_ignores_numerals_and_other_columns(spark):
+    rows = [(i % 40, "wona tari melu" if i % 2 else "krzt schlo fjord", "ab"[i % 2], 5, "h") for i in range(200)]
+    labelled = spark.createDataFrame(rows, DOCS + ", lang string, n int, h string")
+    odd = spark.createDataFrame([(1, "½"), (2, "² ①"), (3, "wona"), (4, "7 _ ٣")], DOCS)
+    found = {row.doc_id: row.lang_pred for row in identify_language(odd, fit_language_model(labelled)).collect()}
+    assert found == {1: "und", 2: "und", 3: "b", 4: "und"}
+
+
+@pytest.mark.parametrize("ratings", [[], [0, 1], [2], [None]])
+def test_grades_without_some_or_all_ratings(spark, ratings):
+    rows = [(i, f"word{i % 5} the", grade) for i, grade in enumerate(ratings * 30)]
+    model = fit_grade_model(spark.createDataFrame(rows, DOCS + ", grade int"))
+    found = grade_documents(spark.createDataFrame(ODD, DOCS), model, wanted_grade=2).collect()
+    assert len(found) == len(ODD) and all(0 <= row.chance <= 1 for row in found)
+
+
+def test_damaged_gzip_members_are_records_too():
+    import gzip
+
+    members = [gzip.compress(f"WARC/1.1 record {i}".encode() * 50) for i in range(20_000)]
+    places = np.cumsum([0, *map(len, members)])
+    # Damage made up for the test.
+    broken = bytearray(members[7])
+    broken[len(broken) // 2] ^= 255
+    members[7] = bytes(broken)
+    found = dict(warc_records(b"".join(members) + b"end"))
+    assert list(found) == places.tolist()
+    assert found[places[7]] == members[7] and found[places[-1]] == b"end"
+    assert all(found[places[i]] == gzip.decompress(members[i]) for i in (0, 6, 8, 19_999))
+
+
+def test_records_that_share_an_offset_raise_no_alarm(spark):
+    rows = [("f", 0, b"one"), ("f", 0, b"two"), ("f", 9, b"three"), ("f", 9, b"three")]
+    schema = "warc_file string, offset long, record binary"
+    other = rows[:2] + [("f", 9, b"changed")]
+    found = audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(other, schema)).collect()
+    assert [(row.offset, row.status) for row in found] == [(9, "altered")]
+
+
+def test_pieces_match_the_library_next_to_literal_markers(spark):
+    import sentencepiece
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    r = random.Random(11)
+    rows = [(0, "a▁ 2")] + [(i, "".join(r.choices(["a", "▁", " ", "2", "é", ".", "the"], k=r.randrange(1, 9))))
+                            for i in range(1, 2000)]
+    ids = {row.doc_id: list(row.token_ids) for row in encode_pieces(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert [t for i, t in rows if ids[i] != library.encode(t)] == []
+
+
+@pytest.mark.parametrize("rows", [[], ODD])
+def test_corpus_operators_take_empty_tables_and_clashing_columns(spark, rows):
+    names = ["n", "row", "piece", "length", "count", "anchor", "key", "start", "h", "lang_pred", "score", "token_ids",
+             "fingerprint", "component_id", "grade", "url", "offset", "number", "row_id", "text_", "word", "rank"]
+    docs = spark.createDataFrame([(*row, *["x"] * len(names)) for row in rows], f"{DOCS}, {', '.join(f'{n} string' for n in names)}")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path.replace("word_bpe_49k.json", "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    model = fit_language_model(docs.withColumn("lang", docs["n"]))
+    for found in (pack_documents(docs, path), passages.remove_repeats(docs), identify_language(docs, model),
+                  near_duplicates(docs), encode_and_decode(docs, pieces)):
+        assert found.select("doc_id").distinct().count() == len({i for i, _ in rows})
