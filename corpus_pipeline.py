@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import settled
-from pricelens.llm.language import UNDETERMINED, fit_language_model, identify_language
+from pricelens.llm.common import free_name, numbered, settled
+from pricelens.llm.language import fit_language_model, identify_language
 from pricelens.llm.packing import pack_documents
 from pricelens.llm.passages import remove_repeats
 from pricelens.llm.quality import fit_grade_model, grade_documents
@@ -21,55 +21,52 @@ from pricelens.llm.simhash import near_duplicates
 from pricelens.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, which no two rows share and which follows the order of ``doc_id``, nulls last.
-
-    It is ``doc_id`` itself if that is unique already. Otherwise the rows are
-    sorted and written once, so that every later read finds the same numbers.
-    """
-    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id"))
-    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*docs.columns))
-    return settled(in_order.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+#: Languages that the sequences are for, and the least score of a text in them; few-word texts score low.
+LANGUAGES, MIN_SCORE = ("en",), 0.2
 
 
-def by_row(rows: DataFrame) -> DataFrame:
-    """The numbered documents with their ``row_id`` as ``doc_id``."""
-    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+def own_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """The documents with a number each, the same with that number as ``doc_id``, and its column's name."""
+    number = free_name(docs, "row_id")
+    rows = numbered(docs, number)
+    return rows, rows.drop("doc_id").withColumnRenamed(number, "doc_id"), number
 
 
-def only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The numbered documents whose ``row_id`` is a ``doc_id`` of ``chosen``, without their numbers."""
-    return rows.join(chosen.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").drop("row_id")
+def only(rows: DataFrame, number: str, chosen: DataFrame) -> DataFrame:
+    """The numbered documents whose number is a ``doc_id`` of ``chosen``, without their numbers."""
+    return rows.join(chosen.select(F.col("doc_id").alias(number)), number, "left_semi").select(rows.drop(number).columns)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
-    rows = numbered(docs)
-    found = identify_language(by_row(rows), fit_language_model(by_row(rows)))
-    return only(rows, found.where(F.col("lang_pred") != UNDETERMINED))
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that aren't in one of ``LANGUAGES``."""
+    rows, own, number = own_rows(docs)
+    found = identify_language(own, fit_language_model(own))
+    return only(rows, number, found.where(F.col("lang_pred").isin(*LANGUAGES) & (F.col("score") >= MIN_SCORE)))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely to be rated poor or toxic than good."""
-    rows = numbered(docs)
-    model = fit_grade_model(rated_documents(rows, read_table(spark, root, "labels")))
-    return only(rows, grade_documents(by_row(rows), model, wanted_grade=GOOD).where("selected"))
+    rows, own, number = own_rows(docs)
+    model = fit_grade_model(rated_documents(docs, read_table(spark, root, "labels")))
+    return only(rows, number, grade_documents(own, model, wanted_grade=GOOD).where("selected"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    rows = numbered(docs)
-    groups = near_duplicates(by_row(rows), shingle_words=3, max_bits=3)
-    return only(rows, groups.where("doc_id = component_id"))
+    rows, own, number = own_rows(docs)
+    groups = near_duplicates(own, shingle_words=3, max_bits=3)
+    return only(rows, number, groups.where("doc_id = component_id"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that an earlier document or place has; every document stays."""
-    rows = numbered(docs)
-    kept = remove_repeats(by_row(rows), length=100).select(
-        F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    cut = rows.drop("text").join(kept, "row_id").withColumn("n_chars", F.char_length("text").cast(
+    """Cut passages of 100 bytes or more that an earlier document or place has; every document stays.
+
+    Characters that are only partly repeated stay whole.
+    """
+    rows, own, number = own_rows(docs)
+    kept = remove_repeats(own, length=100, whole_characters=True).select(
+        F.col("doc_id").alias(number), F.col("kept").cast("string").alias("text"))
+    cut = rows.drop("text").join(kept, number).withColumn("n_chars", F.char_length("text").cast(
         docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 
@@ -80,7 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("quality", keep_good_quality),
     ("near_duplicates", keep_one_of_near_duplicates),
     ("repeated_passages", remove_repeated_passages),
