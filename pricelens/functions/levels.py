@@ -19,10 +19,6 @@ def is_national(level: Column | str = "level", name: Column | str = "name") -> C
 
 
 def wide_row_level(level: Column | str = "level") -> Column:
-    """A wide row's level: the non-null level among its cells.
-
-    Stored cells of one wide row may leave the level empty on some cells;
-    the row keeps the level its other cells carry.
-    """
+    """A wide row's level: the smallest non-null level among its cells, which may disagree."""
     lv = F.col(level) if isinstance(level, str) else level
-    return F.max(lv).over(Window.partitionBy("dataset_id", "row_order"))
+    return F.min(lv).over(Window.partitionBy("dataset_id", "row_order"))

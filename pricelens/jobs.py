@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.plans import catalog, cells, fetches, ingest, requests, storage
+from pricelens.plans import catalog, cells, fetches, history, ingest, requests, storage
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every job in the plans modules, keyed by its name without the ``_job`` suffix."""
     out: dict[str, Job] = {}
-    for module in (cells, catalog, requests, fetches, storage, ingest):
+    for module in (cells, history, catalog, requests, fetches, storage, ingest):
         for attr in sorted(dir(module)):
             if attr.endswith("_job"):
                 out[attr[: -len("_job")]] = getattr(module, attr)

@@ -8,7 +8,7 @@ combined; global orderings use :func:`pricelens.operators.ranking.global_rank`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.ranking import global_rank
@@ -57,10 +57,14 @@ def popular_provinces(datasets: DataFrame) -> DataFrame:
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
 
+def created_at(timestamp: str = "timestamp") -> Column:
+    """When a dataset was saved; null if its text is no date."""
+    return F.when(F.col(timestamp).rlike(ISO_DATE_TIME), F.col(timestamp).try_cast("timestamp_ntz"))
+
+
 def list_datasets(datasets: DataFrame) -> DataFrame:
     """The storage listing: newest first, undated last, ties by id."""
-    created = F.when(F.col("timestamp").rlike(ISO_DATE_TIME), F.col("timestamp").try_cast("timestamp_ntz"))
-    listed = datasets.select("id", "name", created.alias("created_at"),
+    listed = datasets.select("id", "name", created_at().alias("created_at"),
                              "rows", "komoditas_count", "provinsi")
     ranked = global_rank(listed, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], "position")
     return ranked.select("id", "name", "created_at", "rows", "komoditas_count", "provinsi", "position")

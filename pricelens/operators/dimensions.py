@@ -27,7 +27,7 @@ GRAIN_LABELS = {1: "Harian", 2: "Mingguan", 3: "Bulanan"}
 # Indonesian month abbreviations used in dataset file names, January to December.
 FILE_MONTHS = ["Jan", "Feb", "Mar", "Apr", "Mei", "Jun", "Jul", "Agu", "Sep", "Okt", "Nov", "Des"]
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def _nonempty(c: Column) -> Column:
@@ -159,6 +159,63 @@ def recommend_regencies(provinces: DataFrame, regencies: DataFrame, seeds: DataF
     return seeded.unionByName(top)
 
 
+def provinces_either_way(terms: DataFrame, provinces: DataFrame) -> DataFrame:
+    """``(term, province_id)`` of each distinct ``term`` that names a listed province or is part of its name.
+
+    All-digit terms match the id as a number. Others match a name that contains the
+    term or is contained in it, ignoring case; neither is trimmed, and blank names
+    match nothing. The first match in listing order wins. Both directions are
+    equi-joins: names are expanded into their substrings, and terms into their
+    substrings that are as long as some name.
+    """
+    terms = terms.select("term").where(_nonempty(F.col("term"))).distinct()
+    listed = provinces.where(F.col("province_id").isNotNull()).select("province_id", "province_name", "listed_order")
+    named = listed.where(trim_ws("province_name") != "")
+    number = F.when(F.col("term").rlike(DIGITS), F.ltrim(F.col("term"), F.lit("0")))
+    by_id = terms.withColumn("number", number).where("number is not null").join(
+        listed.where(F.col("province_id").rlike(DIGITS)).withColumn("number", F.ltrim("province_id", F.lit("0"))), "number")
+    words = terms.where(number.isNull()).withColumn("lower", F.lower("term"))
+    within_name = lookup_join(words.withColumn("piece", F.col("lower")),
+                              name_substrings(named, "province_name", ["province_id", "listed_order"]), "piece", "inner")
+    # The listing has a few dozen names, so there are at most as many lengths.
+    lengths = [row[0] for row in named.select(F.length(F.lower("province_name"))).distinct().collect()]
+    long_enough = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("lower"))
+    pieces = F.flatten(F.transform(long_enough, lambda n: F.transform(
+        F.sequence(F.lit(1), F.length("lower") - n + 1), lambda start: F.substring("lower", start, n))))
+    around_name = lookup_join(words.select("term", F.explode(F.array_distinct(pieces)).alias("piece")),
+                              named.select(F.lower("province_name").alias("piece"), "province_id", "listed_order"),
+                              "piece", "inner")
+    found = [x.select("term", "province_id", "listed_order") for x in (by_id, within_name, around_name)]
+    return found[0].union(found[1]).union(found[2]).groupBy("term").agg(
+        F.min(F.struct("listed_order", "province_id")).alias("first")).select("term", "first.province_id")
+
+
+def suggest_regencies(requests: DataFrame, provinces: DataFrame, regencies: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(request_id, province_id, regency_name, from_seed)``: regencies to offer for the province term of each request.
+
+    Requests whose term matches no province, or one without suggestions, give no rows.
+    """
+    asked = requests.select("request_id", F.col("provinsi").alias("term"))
+    found = lookup_join(asked, provinces_either_way(asked, provinces), "term", "inner")
+    return lookup_join(found, recommend_regencies(provinces, regencies, seeds), "province_id", "inner").select(
+        "request_id", "province_id", "regency_name", "from_seed")
+
+
+def open_fetches(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The planned fetches that are still to be made, with a ``reason`` and the ``attempts`` so far.
+
+    ``plan`` is the result of :func:`plan_fetches`, ``outcomes`` that of
+    :func:`pricelens.operators.fetches.replay_grid_fetches`. A fetch is open if it was
+    never made (``not_fetched``) or all its attempts failed (``failed``). An empty
+    reply is an answer, so it isn't asked for again.
+    """
+    done = outcomes.select("request_id", "comcat_id", "outcome", "attempts")
+    reason = F.when(F.col("outcome").isNull(), "not_fetched").when(F.col("outcome") == "error", "failed")
+    return (plan.join(done, ["request_id", "comcat_id"], "left").withColumn("reason", reason)
+            .where("reason is not null")
+            .select(*plan.columns, "reason", F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts")))
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Date text checked as a real ``year-month-day``; grain defaulted to weekly and labelled."""
     def check(c: str) -> tuple[Column, Column]:

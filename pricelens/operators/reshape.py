@@ -22,7 +22,7 @@ def split_levels(cells: DataFrame) -> DataFrame:
     rows = (distinct_cells(cells)
             .groupBy("dataset_id", "row_order")
             .agg(F.first("komoditas").alias("komoditas"), F.first("name").alias("name"),
-                 F.max("level").alias("level")))
+                 F.min("level").alias("level")))
     return rows.withColumn("is_national", is_national("level", "name"))
 
 
@@ -119,7 +119,7 @@ def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     distinct = distinct_cells(cells)
     rows = (distinct.groupBy("dataset_id", "row_order")
             .agg(F.first("komoditas").alias("Komoditas"), F.first("name").alias("name"),
-                 F.max("level").alias("level"),
+                 F.min("level").alias("level"),
                  F.map_from_entries(F.collect_list(F.struct("period_label", "cell"))).alias("_cells")))
     return rows.select("dataset_id", "row_order", "Komoditas", "name", "level",
                        *[F.try_element_at("_cells", F.lit(lab)).alias(lab) for lab in labels])

@@ -149,6 +149,18 @@ def forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return regression.forecast(regression.trend_fit(_clean(spark, root)))
 
 
+def forecast_chart_job(spark: SparkSession, root: str, datasets: list[str] | None = None,
+                       commodities: list[str] | None = None, regions: list[str] | None = None) -> DataFrame:
+    """Every series' history and eight-period projection, or those of the selected datasets, commodities and regions."""
+    cells = _cells(spark, root)
+    clean = cleaning.clean_cells(cells if datasets is None else cells.where(F.col("dataset_id").isin(datasets)))
+    rows = series.trend_rows(clean)
+    for name, chosen in (("komoditas", commodities), ("region", regions)):
+        # Only rows are selected: the axis is that of the whole dataset.
+        rows = rows if chosen is None else rows.where(F.col(name).isin(chosen))
+    return regression.forecast_chart(rows, series.dataset_axes(clean))
+
+
 def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     return regression.forecast_backtest(_clean(spark, root))
 

@@ -74,7 +74,7 @@ clean0 AS (
     CASE WHEN NOT missing AND number > 0 AND isfinite(number) THEN number END AS price,
     CASE WHEN missing THEN 'missing' WHEN number IS NULL THEN 'not_numeric'
          WHEN NOT (number > 0 AND isfinite(number)) THEN 'not_positive' END AS reason,
-    max(level) OVER (PARTITION BY dataset_id, row_order) AS row_level,
+    min(level) OVER (PARTITION BY dataset_id, row_order) AS row_level,
     trim(name, {_WS}) AS region
   FROM numbered
 ),
@@ -109,8 +109,8 @@ WHERE l.period IS NULL GROUP BY c.period_label"""
 
 SPLIT_LEVELS_SQL = """
 SELECT dataset_id, row_order, any_value(komoditas) AS komoditas, any_value(name) AS name,
-  max(level) AS level,
-  (coalesce(max(level) = 0, false) OR coalesce(contains(any_value(name), 'Semua Provinsi'), false)) AS is_national
+  min(level) AS level,
+  (coalesce(min(level) = 0, false) OR coalesce(contains(any_value(name), 'Semua Provinsi'), false)) AS is_national
 FROM price_cells GROUP BY dataset_id, row_order"""
 
 ROWS_PER_COMMODITY_SQL = """
@@ -131,7 +131,7 @@ FROM f"""
 
 REGION_OPTIONS_SQL = f"""
 WITH rows AS (
-  SELECT dataset_id, row_order, any_value(komoditas) AS komoditas, any_value(name) AS name, max(level) AS level
+  SELECT dataset_id, row_order, any_value(komoditas) AS komoditas, any_value(name) AS name, min(level) AS level
   FROM price_cells GROUP BY ALL
 ),
 names AS (

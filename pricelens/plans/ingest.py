@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
 from pricelens.functions.prices import parse_price_number, price_from_number, reason_from_number
+from pricelens.operators import analytics
 from pricelens.operators import dimensions as dims
 from pricelens.operators import fetches as fx
-from pricelens.operators.cleaning import label_periods
+from pricelens.operators.cleaning import clean_cells, label_periods
 from pricelens.operators.joins import lookup_join
 from pricelens.session import run_folder
 from pricelens.sources.store import CATALOG_COLUMNS, DatasetStore, bucket_of
@@ -50,8 +51,7 @@ def reply_cells(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     chosen = fx.with_records(fx.chosen_replies(fetches))
     invalid = (chosen.where(~F.col("valid_json"))
                .select("request_id", "comcat_id", "fetch_id", F.when(F.octet_length("body") > VARIANT_BYTES, "too_large").otherwise("invalid_json").alias("reason")))
-    recs = fx.explode_records(chosen.where(F.col("valid_json")), ["request_id", "comcat_id", "commodity"],
-                              upper_name_first=True)
+    recs = fx.explode_records(chosen.where(F.col("valid_json")), ["request_id", "comcat_id", "commodity"])
     return fx.record_cells(recs, ["request_id", "comcat_id", "commodity"]), invalid
 
 
@@ -135,6 +135,47 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
     return stored.select(*PRICE_COLUMNS)
 
 
+def dataset_dashboard(clean: DataFrame) -> DataFrame:
+    """One row per dataset of ``clean`` cells: its size, its latest price index and its top movers."""
+    dated = clean.where(F.col("period").isNotNull())
+    shape = dated.groupBy("dataset_id").agg(F.count_distinct("row_order").alias("n_rows"),
+                                            F.array_sort(F.collect_set("komoditas")).alias("commodities"))
+    headline = analytics.price_index_headline(analytics.price_index(clean)).select("dataset_id", "period", "index_value")
+    change = F.col("change_pct")
+    movers = analytics.price_change(clean).groupBy("dataset_id").agg(
+        F.min(F.struct((-change).alias("fall"), "komoditas")).alias("gainer"),
+        F.min(F.struct(change.alias("rise"), "komoditas")).alias("loser"))
+    return shape.join(headline, "dataset_id", "left").join(movers, "dataset_id", "left").select(
+        "dataset_id", "n_rows", "commodities", "period", "index_value",
+        F.col("gainer.komoditas").alias("top_gainer"), (-F.col("gainer.fall")).alias("top_gain_pct"),
+        F.col("loser.komoditas").alias("top_loser"), F.col("loser.rise").alias("top_loss_pct"))
+
+
+def ingest_to_dashboard(spark: SparkSession, requests: DataFrame, fetches: DataFrame, provinces: DataFrame,
+                        store: DatasetStore) -> DataFrame:
+    """Save each request's replies as a dataset of ``store``, load these datasets again and analyse them.
+
+    A request that is ingested again replaces its dataset; other datasets stay as they are.
+    """
+    saved = ingest_price_grids(spark, requests, fetches, provinces, store)
+    loaded = store.read_cells(saved.select(F.col("request_id").cast("string").alias("id")).distinct())
+    # Every analysis reads the cells that were cleaned once.
+    cleaned, path = clean_cells(loaded), run_folder(spark, "clean-cells")
+    cleaned.write.mode("errorifexists").parquet(path)
+    names = dims.name_datasets(requests, provinces).select(F.col("request_id").cast("string").alias("dataset_id"),
+                                                           F.col("file_name").alias("name"))
+    found = dataset_dashboard(spark.read.schema(cleaned.schema).parquet(path)).join(names, "dataset_id", "left")
+    return found.select("dataset_id", "name", "n_rows", "commodities", "period", "index_value", "top_gainer",
+                        "top_gain_pct", "top_loser", "top_loss_pct")
+
+
+def ingest_to_dashboard_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """From every logged reply under ``root`` to each request's dashboard, through the store at ``target`` or a new one."""
+    return ingest_to_dashboard(spark, read_table(spark, root, "requests"), read_table(spark, root, "grid_fetches"),
+                               read_table(spark, root, "provinces"),
+                               DatasetStore(spark, target or run_folder(spark, "ingest")))
+
+
 def ingest_price_grids_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Ingest every logged reply under ``root`` into the store at ``target``, or a new one; returns the stored prices."""
     return ingest_price_grids(spark, read_table(spark, root, "requests"), read_table(spark, root, "grid_fetches"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import dimensions as dims
+from pricelens.operators.fetches import replay_grid_fetches
 from pricelens.sources.tables import read_table
 
 
@@ -45,6 +46,18 @@ def plan_fetches_job(spark: SparkSession, root: str) -> DataFrame:
                              read_table(spark, root, "regencies"), read_table(spark, root, "commodities"))
 
 
+def suggest_regencies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Regencies to offer while a request's province is typed."""
+    return dims.suggest_regencies(read_table(spark, root, "requests"), read_table(spark, root, "provinces"),
+                                  read_table(spark, root, "regencies"), read_table(spark, root, "seed_cities"))
+
+
+def resume_fetches_job(spark: SparkSession, root: str) -> DataFrame:
+    """What an interrupted or partly failed run still has to fetch."""
+    return dims.open_fetches(plan_fetches_job(spark, root),
+                             replay_grid_fetches(read_table(spark, root, "grid_fetches")))
+
+
 def validate_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return dims.validate_requests(read_table(spark, root, "requests"))
 

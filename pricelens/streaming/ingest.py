@@ -46,7 +46,7 @@ def new_fetches(batch: DataFrame, batch_id: int, ids_folder: str) -> DataFrame:
 def stream_cells(replies: DataFrame) -> DataFrame:
     """Typed cells of every valid status-200 reply in the stream (stateless)."""
     ok = fx.with_records(replies.where(F.col("http_status") == 200)).where(F.col("valid_json"))
-    recs = fx.explode_records(ok, ["fetch_id", "request_id", "comcat_id", "commodity"], upper_name_first=True)
+    recs = fx.explode_records(ok, ["fetch_id", "request_id", "comcat_id", "commodity"])
     raw = fx.record_cells(recs, ["fetch_id", "request_id", "comcat_id", "commodity"])
     typed = (raw.withColumn("period", parse_period("period_label"))
              .withColumn("_n", parse_price_number("cell")))

@@ -98,3 +98,39 @@ def test_select_commodities_and_plan(spark):
     assert set(plan) == {(1, "cat_1"), (1, "cat_2"), (2, "cat_1")}
     assert plan[(1, "cat_1")]["regency_ids"] == "" and plan[(1, "cat_1")]["grain"] == 2
     assert plan[(2, "cat_1")]["regency_ids"] == "1101,1102" and plan[(2, "cat_1")]["price_type_id"] == 1
+
+
+def test_provinces_match_either_way(spark):
+    # Names made up for the test; the longer one is listed first.
+    provinces = spark.createDataFrame([("11", "Take Utara", 1), ("12", "Take", 2), ("013", " Nari", 3), ("14", " ", 4),
+                                       ("15", None, 5), ("16", "x" * 40, 6)],
+                                      "province_id string, province_name string, listed_order int")
+    terms = {" Take ": "12", "take": "11", "Province of TAKE UTARA": "11", "utara": "11", "nari": "013", "Nari": "013",
+             "13": "013", "0012": "12", "12 ": None, "99": None, "": None, " ": "11", "zz": None, None: None,
+             "a" * 3000 + "take": "12"}
+    asked = spark.createDataFrame([(t,) for t in terms], "term string")
+    found = {r.term: r.province_id for r in dims.provinces_either_way(asked, provinces).collect()}
+    assert found == {t: p for t, p in terms.items() if p}
+
+
+def test_suggestions_follow_the_typed_province(spark):
+    provinces = spark.createDataFrame([("1", "Take", 1), ("2", "Nari", 2), ("3", "Gone", 3)],
+                                      "province_id string, province_name string, listed_order int")
+    regencies = spark.createDataFrame([("11", "1", " Kota Sujo", 1), ("12", "1", "Kabupaten Gama", 2), ("21", "2", "B", 1),
+                                       ("22", "2", "A", 2), ("23", "2", "D", 3), ("24", "2", "C", 4)],
+                                      "regency_id string, province_id string, regency_name string, listed_order int")
+    seeds = spark.createDataFrame([(1, "Take", "Sujo")], "seed_order int, seed_key string, city string")
+    requests = spark.createDataFrame([(1, " take "), (2, "2"), (3, "gone"), (4, None), (5, "?")],
+                                     "request_id long, provinsi string")
+    found = dims.suggest_regencies(requests, provinces, regencies, seeds).collect()
+    assert {tuple(r) for r in found} == {(1, "1", "Kota Sujo", True), (2, "2", "A", False), (2, "2", "B", False),
+                                         (2, "2", "C", False)}
+
+
+def test_open_fetches_are_those_without_an_answer(spark):
+    plan = spark.createDataFrame([(1, c, "Rice") for c in ("a", "b", "c", "d")],
+                                 "request_id long, comcat_id string, commodity_name string")
+    outcomes = spark.createDataFrame([(1, "a", "ok", 2), (1, "b", "empty", 1), (1, "c", "error", 1), (9, "d", "error", 3)],
+                                     "request_id long, comcat_id string, outcome string, attempts int")
+    found = {tuple(r) for r in dims.open_fetches(plan, outcomes).collect()}
+    assert found == {(1, "c", "Rice", "failed", 1), (1, "d", "Rice", "not_fetched", 0)}

@@ -56,3 +56,24 @@ def test_ingest_summary(spark):
     assert got[10]["records"] == 4 and got[10]["status"] == "done"
     assert got[11]["status"] == "done_empty" and got[11]["failed"] == ["A"]
     assert got[12]["status"] == "error" and got[12]["tasks"] == 0 and got[12]["failed"] == []
+
+
+def test_upper_case_keys_come_first_unless_empty(spark):
+    records = ('[{"name": "low", "NAME": "UP", "level": 1, "LEVEL": "2"}, {"name": "low", "NAME": "", "level": "1", '
+               '"LEVEL": ""}, {"NAME": null, "name": " x", "LEVEL": null, "level": 0}, {"name": "", "LEVEL": "two", "level": 1}]')
+    rows = fx.unwrap_payload(_fetches(spark, [(1, 1, "a", 1, 200, None, records)])).orderBy("record_pos").collect()
+    assert [(r.region, r.level) for r in rows] == [("UP", 2), ("low", 1), (" x", 0), ("", None)]
+
+
+def test_numbers_keep_their_digits(spark):
+    record = '{"name": "A \\"2024\\"", "Jan 2024": 12.50, "Feb 2024": 1e3, "Mar 2024": "7.10", "Apr 2024": null, "x": [1]}'
+    bodies = [f"[5, {record}]", f'{{"data": [], "items": [{record}]}}']
+    fetches = _fetches(spark, [(i, 1, str(i), 1, 200, None, body) for i, body in enumerate(bodies)])
+    cells = {(r.fetch_id, r.record_pos, r.period_label): r.cell for r in fx.unpivot_grid(fetches).collect()}
+    wanted = {"Jan 2024": "12.50", "Feb 2024": "1e3", "Mar 2024": "7.10", "Apr 2024": None}
+    assert cells == {(i, 1 - i, label): cell for i in (0, 1) for label, cell in wanted.items()}
+
+
+def test_a_body_that_repeats_a_key_is_invalid(spark):
+    body = '[{"name": "A", "Jan 2024": "1", "Jan 2024": "2"}]'
+    assert fx.unpivot_grid(_fetches(spark, [(1, 1, "a", 1, 200, None, body)])).count() == 0
