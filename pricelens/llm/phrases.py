@@ -31,7 +31,9 @@ UNDETERMINED = "und"
 #: Phrases of one length that are broadcast at most, about 50 bytes each.
 TRIE_PHRASES = 5_000_000
 #: Occurrences of candidates that a task adds up before it passes their counts on.
-HELD = 4_000_000
+HELD = 2_000_000
+#: Rows that a task passes on at a time.
+PASSED = 100_000
 #: Parts of a language that are ranked apart first.
 RANK_PARTS = 32
 
@@ -89,10 +91,12 @@ def _longer_phrases(sequences: DataFrame, trie: DoubleArrayTrie, length: int, mi
     """``(first, last, a)``: states of a phrase's first and last ``length - 1`` words, and how often it occurs."""
     shared = sequences.sparkSession.sparkContext.broadcast(trie)
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)],
-                               ["first", "last", "a"])
+        for at in range(0, len(pairs), PASSED):
+            part = pairs[at:at + PASSED]
+            yield pa.record_batch([pa.array(part >> 32), pa.array(part & 0xFFFFFFFF), pa.array(counts[at:at + PASSED])],
+                                  ["first", "last", "a"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -103,10 +107,10 @@ def _longer_phrases(sequences: DataFrame, trie: DoubleArrayTrie, length: int, mi
                 held.append(states[:-1][both] << 32 | states[1:][both])
                 count += len(held[-1])
                 if count >= HELD:
-                    yield summed(held)
+                    yield from summed(held)
                     held, count = [], 0
         if held:
-            yield summed(held)
+            yield from summed(held)
 
     return sequences.mapInArrow(run, "first long, last long, a long").groupBy("first", "last").agg(
         F.sum("a").alias("a")).where(F.col("a") >= min_count)

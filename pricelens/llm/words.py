@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are split at a time; a longer text is a part of its own.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
