@@ -133,21 +133,19 @@ def nearest_vectors(base: DataFrame, queries: DataFrame, top: int = 20) -> DataF
         for df in (base, queries))
     base, queries = settled(base, "vectors"), settled(queries, "vector-queries")
     shards = vectors.pieces(base.count(), vectors.SHARD_ROWS, vectors.SHARDS)
-    blocks = vectors.pieces(queries.count(), vectors.BLOCK_ROWS)
-
-    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        ids, query_ids = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if len(ids) and len(query_ids):
-            wanted, index = vectors.matrix(asked["embedding"]), ProbeIndex(vectors.matrix(rows["embedding"]))
-            query, row, score = index.nearest(wanted, query_ids, ids, top,
-                                              index.enough_probes(wanted, query_ids, ids, top))
-            found = [query_ids[query], ids[row], score]
-        return pa.table(found, ["query_id", "vec_id", "score"])
-
-    left = vectors.copied(vectors.dealt(base, "shard", shards), "block", blocks)
-    right = vectors.copied(vectors.dealt(queries, "block", blocks), "shard", shards)
-    found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
-        search, "query_id long, vec_id long, score double")
+
+    def build(rows: pa.Table) -> tuple[ProbeIndex, np.ndarray, dict]:
+        return ProbeIndex(vectors.matrix(rows["embedding"])), rows["vec_id"].to_numpy(), {}
+
+    def search(shard: tuple[ProbeIndex, np.ndarray, dict], asked: pa.RecordBatch) -> pa.RecordBatch:
+        index, ids, known = shard
+        wanted, query_ids = vectors.matrix(pa.chunked_array([asked["embedding"]])), asked["vec_id"].to_numpy()
+        if not known:
+            # The first queries that meet a shard set the number of buckets for all.
+            known["probes"] = index.enough_probes(wanted, query_ids, ids, top)
+        query, row, score = index.nearest(wanted, query_ids, ids, top, known["probes"])
+        return pa.record_batch([query_ids[query], ids[row], score], ["query_id", "vec_id", "score"])
+
+    found = vectors.searched_by_shard(base, queries, shards, build, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

@@ -15,7 +15,6 @@ then neither crowd the graph nor hide behind each other.
 
 from __future__ import annotations
 
-import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -227,37 +226,33 @@ def near_duplicate_vectors(rows: DataFrame, min_cosine: float = 0.95) -> DataFra
                       "vector-classes")
     total = classes.count()
     shards = vectors.pieces(total, vectors.SHARD_ROWS, vectors.SHARDS)
-    blocks = vectors.pieces(total, vectors.BLOCK_ROWS)
 
-    def build(table: pa.Table) -> pa.Table:
+    def build(table: pa.Table) -> tuple[SmallWorld, np.ndarray, np.ndarray]:
         units = vectors.matrix(table["embedding"])
         units /= np.linalg.norm(units, axis=1)[:, None]
-        graph = pickle.dumps((SmallWorld(units, min_cosine), table["vec_id"].to_numpy(), table["copies"].to_numpy()))
-        return pa.table([table["shard"].slice(0, 1), pa.array([graph], pa.binary())], ["shard", "graph"])
+        return SmallWorld(units, min_cosine), table["vec_id"].to_numpy(), table["copies"].to_numpy()
 
-    def search(graphs: pa.Table, asked: pa.Table) -> pa.Table:
-        if not graphs.num_rows or not asked.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3, ["a", "b", "n"])
-        graph, row_ids, copies = pickle.loads(graphs["graph"][0].as_py())
-        units, query_ids = vectors.matrix(asked["embedding"]), asked["vec_id"].to_numpy()
+    def search(shard: tuple[SmallWorld, np.ndarray, np.ndarray], asked: pa.RecordBatch) -> pa.RecordBatch:
+        graph, row_ids, copies = shard
+        units, query_ids = vectors.matrix(pa.chunked_array([asked["embedding"]])), asked["vec_id"].to_numpy()
         units /= np.linalg.norm(units, axis=1)[:, None]
-        query, row = graph.links(units, graph.breadth)
-        other = query_ids[query] != row_ids[row]
-        query, row = query[other], row[other]
-        linked = np.bincount(query, copies[row], len(query_ids)).astype(np.int64)
-        # One link from each member to the smallest of its set stands for all pairs.
+        # One link from each member to the smallest of its set stands for all pairs, which are never held together.
         members, place = np.unique(np.concatenate([query_ids, row_ids]), return_inverse=True)
-        root = merge_links(np.arange(len(members)), place[query], place[len(query_ids) + row])
+        root, linked = np.arange(len(members)), np.zeros(len(query_ids), np.int64)
+        for at in range(0, len(units), WAVE):
+            query, row = graph.links(units[at:at + WAVE], graph.breadth)
+            query += at
+            other = query_ids[query] != row_ids[row]
+            query, row = query[other], row[other]
+            linked += np.bincount(query, copies[row], len(query_ids)).astype(np.int64)
+            root = merge_links(root, place[query], place[len(query_ids) + row])
         joined, counted = root != np.arange(len(members)), linked > 0
-        return pa.table([np.concatenate([members[joined], query_ids[counted]]),
-                         pa.array(np.concatenate([members[root[joined]], query_ids[counted]])),
-                         np.concatenate([np.zeros(joined.sum(), np.int64), linked[counted]])], ["a", "b", "n"])
+        return pa.record_batch([np.concatenate([members[joined], query_ids[counted]]),
+                                np.concatenate([members[root[joined]], query_ids[counted]]),
+                                np.concatenate([np.zeros(joined.sum(), np.int64), linked[counted]])], ["a", "b", "n"])
 
-    graphs = settled(vectors.dealt(classes, "shard", shards).groupBy("shard").applyInArrow(
-        build, "shard int, graph binary"), "vector-graphs")
-    asked = vectors.copied(vectors.dealt(classes.drop("copies"), "block", blocks), "shard", shards)
-    found = settled(vectors.copied(graphs, "block", blocks).groupBy("shard", "block").cogroup(
-        asked.groupBy("shard", "block")).applyInArrow(search, "a long, b long, n long"), "vector-links")
+    found = settled(vectors.searched_by_shard(classes, classes.drop("copies"), shards, build, search,
+                                              "a long, b long, n long"), "vector-links")
     counts = found.where("n > 0").groupBy("a").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("n = 0").select("a", "b"))
     named = classes.join(counts, classes["vec_id"] == counts["a"], "left").join(

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 #: Shards of a small table, and the vectors that a shard of a large one holds.
 SHARDS = 8
 SHARD_ROWS = 100_000
-#: Queries that a task compares with one shard.
-BLOCK_ROWS = 10_000
 
 
 def usable(vector: str = "embedding") -> Column:
