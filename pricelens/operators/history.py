@@ -24,27 +24,34 @@ def dataset_provinces(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("row_level") == 1).groupBy("dataset_id").agg(F.min("region").alias("province"))
 
 
-def merge_price_history(clean: DataFrame, grains: DataFrame, saved: DataFrame) -> DataFrame:
+def dataset_prices(clean: DataFrame, grains: DataFrame) -> DataFrame:
+    """What each dataset has to say about each commodity, province, region, grain and period.
+
+    ``grains`` has each ``period_label``'s ``grain``. Where a dataset repeats a
+    region, ``first`` is the price of its first row; ``lowest`` and ``highest`` are over all.
+    """
+    valid = lookup_join(clean.where("price is not null and period is not null"), grains, "period_label", "inner")
+    placed = valid.join(dataset_provinces(clean), "dataset_id", "left")
+    regional = ~F.col("is_national")
+    return (placed.select("dataset_id", "komoditas", F.when(regional, F.col("province")).alias("province"),
+                          F.when(regional, F.col("region")).alias("region"), "grain", "period", "price",
+                          "row_order", "period_label")
+            .groupBy("dataset_id", *HISTORY_KEY)
+            .agg(F.min(F.struct("row_order", "period_label", "price")).alias("first"),
+                 F.min("price").alias("lowest"), F.max("price").alias("highest")))
+
+
+def merge_price_history(prices: DataFrame, saved: DataFrame) -> DataFrame:
     """One price per commodity, province, region, grain and period over all datasets: the most recently saved.
 
-    ``grains`` has each ``period_label``'s ``grain``, ``saved`` each dataset's
+    ``prices`` is the result of :func:`dataset_prices`, ``saved`` has each dataset's
     ``id`` and ``created_at``. Undated and unlisted datasets count as the oldest,
     ties go to the largest dataset id. A gap in a newer dataset never hides an older
     price. ``n_datasets``, ``min_price`` and ``max_price`` tell how many datasets
     have a price there and how far they disagree. National prices have neither
     province nor region.
     """
-    valid = lookup_join(clean.where("price is not null and period is not null"), grains, "period_label", "inner")
-    placed = valid.join(dataset_provinces(clean), "dataset_id", "left")
-    regional = ~F.col("is_national")
-    # Within a dataset first: that leaves one row a dataset for the comparison between them.
-    own = (placed.select("dataset_id", "komoditas", F.when(regional, F.col("province")).alias("province"),
-                         F.when(regional, F.col("region")).alias("region"), "grain", "period", "price",
-                         "row_order", "period_label")
-           .groupBy("dataset_id", *HISTORY_KEY)
-           .agg(F.min(F.struct("row_order", "period_label", "price")).alias("first"),
-                F.min("price").alias("lowest"), F.max("price").alias("highest")))
-    dated = lookup_join(own, saved.select(F.col("id").alias("dataset_id"), "created_at"), "dataset_id", "left")
+    dated = lookup_join(prices, saved.select(F.col("id").alias("dataset_id"), "created_at"), "dataset_id", "left")
     newest = F.struct("created_at", "dataset_id", F.col("first.price").alias("price"))
     return dated.groupBy(*HISTORY_KEY).agg(
         F.max(newest).alias("newest"), F.count("*").alias("n_datasets"), F.min("lowest").alias("min_price"),
@@ -52,6 +59,57 @@ def merge_price_history(clean: DataFrame, grains: DataFrame, saved: DataFrame) -
         *HISTORY_KEY, "newest.price", "newest.dataset_id", "n_datasets", "min_price", "max_price")
 
 
+def superseded_datasets(ids: DataFrame, prices: DataFrame, merged: DataFrame) -> DataFrame:
+    """How much of the merged history rests on each dataset of ``ids(dataset_id)``.
+
+    ``n_prices`` counts the merged prices for which the dataset has one of its own,
+    ``n_current`` those taken from it, and ``n_only`` those that no other dataset has.
+    A dataset is superseded if nothing is taken from it: deleting it changes no price.
+    """
+    own = prices.groupBy("dataset_id").agg(F.count("*").alias("n_prices"))
+    taken = merged.groupBy("dataset_id").agg(F.count("*").alias("n_current"),
+                                             F.count_if(F.col("n_datasets") == 1).alias("n_only"))
+    counts = ids.select("dataset_id").distinct().join(own, "dataset_id", "left").join(taken, "dataset_id", "left")
+    return counts.na.fill(0).withColumn("superseded", F.col("n_current") == 0)
+
+
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _first_day(month_number: Column) -> Column:
+    return F.make_date(F.floor((month_number - 1) / 12), (month_number - 1) % 12 + 1, F.lit(1))
+
+
+def plan_backfill(clean: DataFrame, provinces: DataFrame, categories: DataFrame) -> DataFrame:
+    """Ranges of months in which a listed province has no price of a listed commodity.
+
+    ``provinces`` is the result of :func:`pricelens.operators.dimensions.normalize_provinces`,
+    ``categories`` that of :func:`pricelens.operators.dimensions.commodity_categories`. The
+    months asked for run from the first to the last with any price. A month is covered by
+    any regional price in a dataset of the province; names are compared exactly.
+    """
+    valid = clean.where("price is not null and period is not null")
+    span = valid.agg(F.min(_month_number("period")).alias("first"), F.max(_month_number("period")).alias("last"))
+    covered = (valid.where(~F.col("is_national")).join(dataset_provinces(clean), "dataset_id")
+               .groupBy(F.col("province").alias("province_name"), F.col("komoditas").alias("commodity_name"))
+               .agg(F.array_sort(F.collect_set(_month_number("period"))).alias("months")))
+    # Every province is asked for every commodity; both listings are short and don't grow with the prices.
+    pairs = (provinces.select("province_id", "province_name")
+             .crossJoin(F.broadcast(categories.select("comcat_id", "commodity_name"))).crossJoin(F.broadcast(span)))
+    none = F.array().cast("array<int>")
+    edges = F.concat(F.array(F.col("first") - 1), F.coalesce("months", none), F.array(F.col("last") + 1))
+    # A gap lies between two covered months, or the ends of the span, that don't follow each other.
+    gaps = F.filter(F.transform(edges, lambda month, i: F.struct(month.alias("after"), F.get(edges, i + 1).alias("before"))),
+                    lambda gap: gap["before"] - gap["after"] > 1)
+    found = (pairs.where("first is not null").join(covered, ["province_name", "commodity_name"], "left")
+             .select("province_id", "province_name", "comcat_id", "commodity_name", F.explode(gaps).alias("gap")))
+    return found.select("province_id", "province_name", "comcat_id", "commodity_name",
+                        _first_day(F.col("gap.after") + 1).alias("start_date"),
+                        F.last_day(_first_day(F.col("gap.before") - 1)).alias("end_date"),
+                        (F.col("gap.before") - F.col("gap.after") - 1).cast("int").alias("n_months"))
+
+
 def inflation_report(monthly: DataFrame) -> DataFrame:
     """Change of each monthly mean from the month before and from the same month a year before, in percent.
 

@@ -5,24 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import analytics, history
+from pricelens.operators import dimensions as dims
 from pricelens.operators.catalog import created_at
 from pricelens.operators.cleaning import clean_cells, parse_periods
 from pricelens.session import run_folder
 from pricelens.sources.tables import read_table
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _saved(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "datasets").select("id", created_at().alias("created_at"))
+
+
+def _dataset_prices(cells: DataFrame) -> DataFrame:
+    return history.dataset_prices(clean_cells(cells), parse_periods(cells).select("period_label", "grain"))
+
+
 def merge_price_history_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The merged price history, written as a table to ``target`` (or a new folder) and read back.
 
     Its files are sorted by commodity, province and region, so that a reader of one series skips most of them.
     """
+    prices = _dataset_prices(read_table(spark, root, "price_cells"))
+    merged = history.merge_price_history(prices, _saved(spark, root))
+    return _written(merged.sortWithinPartitions(*history.HISTORY_KEY), target or run_folder(spark, "price-history"))
+
+
+def superseded_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which saved datasets can be deleted without changing the merged price history. Nothing is deleted."""
     cells = read_table(spark, root, "price_cells")
-    merged = history.merge_price_history(
-        clean_cells(cells), parse_periods(cells).select("period_label", "grain"),
-        read_table(spark, root, "datasets").select("id", created_at().alias("created_at")))
-    path = target or run_folder(spark, "price-history")
-    merged.sortWithinPartitions(*history.HISTORY_KEY).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    # The datasets' prices are counted and merged, so they are written in between.
+    prices = _written(_dataset_prices(cells), run_folder(spark, "dataset-prices"))
+    return history.superseded_datasets(cells, prices, history.merge_price_history(prices, _saved(spark, root)))
+
+
+def plan_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """What to request next: the months without prices of every listed province and commodity."""
+    return history.plan_backfill(clean_cells(read_table(spark, root, "price_cells")),
+                                 dims.normalize_provinces(read_table(spark, root, "provinces")),
+                                 dims.commodity_categories(read_table(spark, root, "commodities")))
 
 
 def inflation_report_job(spark: SparkSession, root: str) -> DataFrame:

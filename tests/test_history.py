@@ -14,8 +14,12 @@ JAN, FEB, MAR = (dt.date(2024, month, 1) for month in (1, 2, 3))
 SAVED = "id string, created_at timestamp_ntz"
 
 
+def prices_of(cells):
+    return history.dataset_prices(clean_cells(cells), parse_periods(cells).select("period_label", "grain"))
+
+
 def merged(cells, saved):
-    rows = history.merge_price_history(clean_cells(cells), parse_periods(cells).select("period_label", "grain"), saved)
+    rows = history.merge_price_history(prices_of(cells), saved)
     return {(r.komoditas, r.province, r.region, r.grain, r.period): tuple(r)[5:] for r in rows.collect()}
 
 
@@ -111,3 +115,34 @@ def test_the_forecast_continues_the_history(spark):
     # The line through 10, 20, 30 goes on with 40; the last price stands at the last period.
     assert [r.projection for r in points] == [None] * 4 + [pytest.approx(10.0 * n) for n in range(3, 12)]
     assert (points[7].label, points[7].period, points[7].price) == ("+3 periode", None, None)
+
+
+def test_superseded_datasets_can_go(spark, overlapping):
+    cells, saved = overlapping
+    covered = grid_cells(spark, "0-covered", [("Rice", "North", 1, ["7"]), ("Rice", "Port City", 2, ["8"])], ["Jan 2024"])
+    cells = cells.union(covered).union(grid_cells(spark, "empty", [("Rice", "North", 1, ["-"])], ["Jan 2024"]))
+    prices = prices_of(cells)
+    history_rows = history.merge_price_history(prices, saved)
+    found = {r.dataset_id: tuple(r)[1:] for r in history.superseded_datasets(cells, prices, history_rows).collect()}
+    # The old dataset still has both national prices and North in February; the undated one two weekly prices.
+    assert found == {"a-old": (6, 3, 3, False), "b-new": (5, 5, 2, False), "c-undated": (4, 2, 2, False),
+                     "0-covered": (2, 0, 0, True), "empty": (0, 0, 0, True)}
+    gone = [i for i, row in found.items() if row[-1]]
+    after, before = merged(cells.where(~F.col("dataset_id").isin(gone)), saved), merged(cells, saved)
+    assert {key: row[:2] for key, row in after.items()} == {key: row[:2] for key, row in before.items()}
+
+
+def test_backfill_asks_for_the_months_without_prices(spark):
+    rows = [("Rice", "Semua Provinsi", 0, ["1"] * 6), ("Rice", "North", 1, ["-", "5", "-", "-", "5", "-"]),
+            ("Rice", "Port City", 2, ["-", "-", "-", "-", "6", "-"]), ("Salt", "North", 1, ["1"] * 6)]
+    clean = clean_cells(grid_cells(spark, "d", rows, ["Nov 2023", "Des 2023", "Jan 2024", "Feb 2024", "Mar 2024", "Apr 2024"]))
+    provinces = spark.createDataFrame([("1", "North"), ("2", "South")], "province_id string, province_name string")
+    listed = spark.createDataFrame([("cat_1", "Rice"), ("cat_2", "Salt")], "comcat_id string, commodity_name string")
+    found = {(r.province_id, r.comcat_id, r.start_date, r.end_date, r.n_months)
+             for r in history.plan_backfill(clean, provinces, listed).collect()}
+    whole = (dt.date(2023, 11, 1), dt.date(2024, 4, 30), 6)
+    assert found == {("1", "cat_1", dt.date(2023, 11, 1), dt.date(2023, 11, 30), 1),
+                     ("1", "cat_1", JAN, dt.date(2024, 2, 29), 2),
+                     ("1", "cat_1", dt.date(2024, 4, 1), dt.date(2024, 4, 30), 1),
+                     ("2", "cat_1", *whole), ("2", "cat_2", *whole)}
+    assert history.plan_backfill(clean.limit(0), provinces, listed).count() == 0
