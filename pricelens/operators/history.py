@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions import trim_ws
 from pricelens.operators.joins import lookup_join
 
 HISTORY_KEY = ["komoditas", "province", "region", "grain", "period"]
@@ -110,6 +111,30 @@ def plan_backfill(clean: DataFrame, provinces: DataFrame, categories: DataFrame)
                         (F.col("gap.before") - F.col("gap.after") - 1).cast("int").alias("n_months"))
 
 
+def name_key(name: Column | str) -> Column:
+    """What equal region names share: case, white space and a leading ``Kab.`` for ``Kabupaten`` make no difference."""
+    spaced = F.regexp_replace(F.lower(trim_ws(name)), r"[ \t\n\x0B\f\r]+", " ")
+    return F.regexp_replace(spaced, r"\Akab\.?(?= |\z)", "kabupaten")
+
+
+def link_regions(clean: DataFrame, provinces: DataFrame, regencies: DataFrame) -> DataFrame:
+    """The listed province and regency of each region name in the regency rows of saved datasets.
+
+    Names match as :func:`name_key` says, never in part; of several listed ones the
+    first counts. Without a match an id is null, and a regency needs its province.
+    """
+    named = (clean.where((F.col("row_level") == 2) & (F.col("region") != "")).select("dataset_id", "region").distinct()
+             .join(dataset_provinces(clean), "dataset_id", "left")
+             .groupBy("province", "region").agg(F.count("*").alias("n_datasets")))
+    by_name = (provinces.groupBy(name_key("province_name").alias("province_key"))
+               .agg(F.min_by("province_id", "listed_order").alias("province_id")))
+    within = (regencies.groupBy("province_id", name_key("regency_name").alias("region_key"))
+              .agg(F.min_by("regency_id", "listed_order").alias("regency_id")))
+    keyed = named.withColumns({"province_key": name_key("province"), "region_key": name_key("region")})
+    found = lookup_join(lookup_join(keyed, by_name, "province_key", "left"), within, ["province_id", "region_key"], "left")
+    return found.select("province", "region", "province_id", "regency_id", "n_datasets")
+
+
 def inflation_report(monthly: DataFrame) -> DataFrame:
     """Change of each monthly mean from the month before and from the same month a year before, in percent.
 

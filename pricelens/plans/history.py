@@ -50,6 +50,12 @@ def plan_backfill_job(spark: SparkSession, root: str) -> DataFrame:
                                  dims.commodity_categories(read_table(spark, root, "commodities")))
 
 
+def link_regions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The official ids of the region names in saved datasets."""
+    return history.link_regions(clean_cells(read_table(spark, root, "price_cells")),
+                                read_table(spark, root, "provinces"), read_table(spark, root, "regencies"))
+
+
 def inflation_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly and yearly inflation of every commodity: nationally, per province and per regency."""
     clean = clean_cells(read_table(spark, root, "price_cells"))

@@ -146,3 +146,21 @@ def test_backfill_asks_for_the_months_without_prices(spark):
                      ("1", "cat_1", dt.date(2024, 4, 1), dt.date(2024, 4, 30), 1),
                      ("2", "cat_1", *whole), ("2", "cat_2", *whole)}
     assert history.plan_backfill(clean.limit(0), provinces, listed).count() == 0
+
+
+def test_region_names_link_to_the_listing(spark):
+    names = ["KAB.  Sujo", "Kabupaten\tsujo ", "Kota Sujo", "Sujo", "kab Gama", "Kabila", " "]
+    rows = [("Rice", " north ISLE", 1, ["1"]), *(("Rice", name, 2, ["1"]) for name in names)]
+    cells = grid_cells(spark, "d", rows, ["Jan 2024"]).union(grid_cells(spark, "e", rows[:2], ["Jan 2024"])).union(
+        grid_cells(spark, "f", [("Rice", "Kota Sujo", 2, ["-"])], ["Jan 2024"]))
+    provinces = spark.createDataFrame([("1", "North  Isle", 2), ("2", "NORTH ISLE ", 1), ("3", None, 3)],
+                                      "province_id string, province_name string, listed_order int")
+    regencies = spark.createDataFrame(
+        [("11", "1", "Kabupaten Sujo", 1), ("21", "2", "Kabupaten Sujo", 5), ("22", "2", "Kab. Sujo", 4),
+         ("23", "2", "KABUPATEN GAMA", 6), ("24", "2", None, 7), ("25", "2", "Kabupaten ila", 8)],
+        "regency_id string, province_id string, regency_name string, listed_order int")
+    found = {(r.province, r.region): tuple(r)[2:] for r in history.link_regions(clean_cells(cells), provinces, regencies).collect()}
+    assert found == {("north ISLE", "KAB.  Sujo"): ("2", "22", 2), ("north ISLE", "Kabupaten\tsujo"): ("2", "22", 1),
+                     ("north ISLE", "Kota Sujo"): ("2", None, 1), ("north ISLE", "Sujo"): ("2", None, 1),
+                     ("north ISLE", "kab Gama"): ("2", "23", 1), ("north ISLE", "Kabila"): ("2", None, 1),
+                     (None, "Kota Sujo"): (None, None, 1)}
