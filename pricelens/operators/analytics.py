@@ -144,6 +144,21 @@ def resample_prices(clean: DataFrame, unit: str = "month") -> DataFrame:
                     "mean_price", "n_prices"))
 
 
+def _regency_prices(clean: DataFrame) -> DataFrame:
+    province = (clean.where(F.col("row_level") == 1)
+                .groupBy("dataset_id").agg(F.min("region").alias("province")))
+    return (_valid(clean).where(F.col("row_level") == 2)
+            .join(province, "dataset_id")
+            .select("komoditas", F.trunc("period", "month").alias("month"), "province",
+                    F.col("region").alias("regency"), "price"))
+
+
+def regency_monthly_means(clean: DataFrame) -> DataFrame:
+    """The regency rows of :func:`rollup_regions` alone."""
+    return (_regency_prices(clean).groupBy("komoditas", "month", "province", "regency")
+            .agg(F.avg("price").alias("mean_price")))
+
+
 def rollup_regions(clean: DataFrame) -> DataFrame:
     """Regency, province and national monthly means per commodity in one table.
 
@@ -151,13 +166,7 @@ def rollup_regions(clean: DataFrame) -> DataFrame:
     smallest trimmed name among its province rows. One grouping-sets
     aggregate computes all three levels in a single pass.
     """
-    province = (clean.where(F.col("row_level") == 1)
-                .groupBy("dataset_id").agg(F.min("region").alias("province")))
-    obs = (_valid(clean).where(F.col("row_level") == 2)
-           .join(province, "dataset_id")
-           .select("komoditas", F.trunc("period", "month").alias("month"), "province",
-                   F.col("region").alias("regency"), "price"))
-    grouped = (obs.groupingSets(
+    grouped = (_regency_prices(clean).groupingSets(
         [["komoditas", "month", "province", "regency"], ["komoditas", "month", "province"],
          ["komoditas", "month"]],
         "komoditas", "month", "province", "regency")

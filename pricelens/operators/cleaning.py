@@ -16,7 +16,7 @@ partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import (
@@ -26,12 +26,14 @@ from pricelens.functions import (
     trim_ws,
     wide_row_level,
 )
-from pricelens.functions.prices import parse_price_number, price_from_number, reason_from_number
+from pricelens.functions.prices import parse_price_number, price_from_number, reason_from_number, valid_price
 from pricelens.operators.joins import lookup_join
 
 CELL_COLUMNS = ["dataset_id", "row_order", "komoditas", "name", "level", "period_label", "cell"]
 CELL_KEY = ["dataset_id", "row_order", "period_label"]
 WIDE_ROW = ["dataset_id", "row_order"]
+#: How many times above or below its commodity's median a price is suspect.
+SUSPECT_FACTOR = 10.0
 
 
 def distinct_cells(cells: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -140,3 +142,26 @@ def unparsed_labels(cells: DataFrame) -> DataFrame:
     """Report of labels without a period, with how many cells carry each."""
     counted = cells.groupBy("period_label").agg(F.count(F.lit(1)).alias("n_cells"))
     return counted.where(F.when(F.col("n_cells") > 0, parse_period("period_label")).isNull())
+
+
+def median_prices(cleaned: DataFrame) -> DataFrame:
+    """``(komoditas, median_price)``: the exact median of each commodity's valid prices in ``clean_prices`` rows."""
+    # Equal prices are counted before they move, so a commodity's group is as large as its list of prices.
+    counted = cleaned.where("price is not null").groupBy("komoditas", "price").agg(F.count("*").alias("n"))
+    return counted.groupBy("komoditas").agg(F.percentile("price", 0.5, F.col("n")).alias("median_price"))
+
+
+def suspect_prices(cleaned: DataFrame, medians: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """Valid prices that are more than ``factor`` times off their commodity's median, with the price probably meant.
+
+    A dot is read as a decimal point, so ``12.500`` counts as 12.5 where 12500 was
+    meant. ``suggested_price`` is the price read without dots, if that is plausible.
+    The report changes no price.
+    """
+    def is_off(price: Column) -> Column:
+        return (price > F.col("median_price") * factor) | (price < F.col("median_price") / factor)
+
+    off = lookup_join(cleaned.where("price is not null"), medians, "komoditas", "inner").where(is_off(F.col("price")))
+    found = off.withColumn("undotted", valid_price(F.translate("cell", ".", "")))
+    return found.select("dataset_id", "row_order", "period_label", "komoditas", trim_ws("name").alias("region"), "cell",
+                        "price", "median_price", F.when(~is_off(F.col("undotted")), F.col("undotted")).alias("suggested_price"))

@@ -9,11 +9,12 @@ the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
 from pricelens.operators.joins import lookup_join
+from pricelens.session import checkpoint_root
 
 HISTORY_KEY = ["komoditas", "province", "region", "grain", "period"]
 #: Commodity groups of the dashboard, with the words that put a commodity into them.
@@ -202,3 +203,52 @@ def commodity_group_trend(monthly: DataFrame, groups: dict[str, tuple[str, ...]]
     member = monthly.select(F.explode(in_groups(F.col("komoditas"), groups)).alias("group_name"), "month", "mean_price")
     return member.groupBy("group_name", "month").agg(
         F.avg("mean_price").alias("mean_price"), F.count("*").cast("int").alias("n_commodities"))
+
+
+def _months_with_index(monthly: DataFrame, start: Column) -> DataFrame:
+    """The rows of ``monthly`` in months that the ``start`` month reaches through shared commodities.
+
+    A month is reached by an earlier reached month with one of its commodities. Every
+    pass carries each commodity's first reached month on; few passes are needed, as
+    most commodities are there from the start.
+    """
+    since = monthly.where(F.col("month") == start).select("komoditas", F.col("month").alias("since"))
+    n_before = None
+    while True:
+        months = monthly.join(since, "komoditas").where("month >= since").select("month").distinct().checkpoint()
+        reached = monthly.join(F.broadcast(months), "month", "left_semi")  # One row per calendar month.
+        n_months = months.count()
+        if n_months == n_before:
+            return reached
+        n_before = n_months
+        since = reached.groupBy("komoditas").agg(F.min("month").alias("since"))
+
+
+def food_price_index(monthly: DataFrame) -> DataFrame:
+    """One price index over all commodities, chained from month to month; the first month is 100.
+
+    ``monthly`` is the result of :func:`national_monthly_means`, best read from a stored
+    table, as it is read repeatedly. A month is compared with its base, the latest
+    earlier month that has an index and shares a commodity with it: the index changes by
+    the geometric mean of the shared commodities' price ratios. So commodities that
+    appear or vanish don't move it. Months without a base have no index.
+    """
+    checkpoint_root(monthly.sparkSession)
+    first_month = monthly.agg(F.min("month").cast("string")).first()[0]
+    start = F.lit(first_month or "0001-01-01").cast("date")
+    reached = _months_with_index(monthly, start)
+    before = F.lag("month").over(Window.partitionBy("komoditas").orderBy("month"))
+    bases = reached.withColumn("before", before).groupBy("month").agg(F.max("before").alias("base_month"))
+    then = reached.select("komoditas", F.col("month").alias("base_month"), F.col("mean_price").alias("base_price"))
+    steps = (reached.join(bases, "month").join(then, ["komoditas", "base_month"]).groupBy("month", "base_month")
+             .agg(F.avg(F.ln(F.col("mean_price") / F.col("base_price"))).alias("step"),
+                  F.count("*").cast("int").alias("n_commodities")))
+    # One entry per calendar month, so the chain is short. Bases come before the months that rest on them.
+    chain = F.array_sort(F.collect_list(F.struct("month", "base_month", "step")))
+    levels = steps.agg(chain.alias("chain")).select(F.explode(F.aggregate(
+        "chain", F.create_map(start, F.lit(0.0)),
+        lambda known, to: F.map_concat(known, F.create_map(to["month"], known[to["base_month"]] + to["step"])))
+    ).alias("month", "level"))
+    return (monthly.select("month").distinct().join(levels, "month", "left").join(steps, "month", "left")
+            .select("month", (F.exp("level") * 100.0).alias("index_value"), "base_month",
+                    F.coalesce("n_commodities", F.lit(0)).alias("n_commodities")))

@@ -48,8 +48,12 @@ def distinct_commodities(cells: DataFrame) -> DataFrame:
 def region_options(cells: DataFrame, limit: int = REGION_LIMIT,
                    preselect: int = REGION_PRESELECT) -> DataFrame:
     """Sorted regional names per dataset and commodity, with default selection and overflow."""
-    rows = split_levels(cells).where(~F.col("is_national"))
-    names = (rows.select("dataset_id", "komoditas", trim_ws("name").alias("region"))
+    return region_options_of_rows(split_levels(cells), limit, preselect)
+
+
+def region_options_of_rows(rows: DataFrame, limit: int = REGION_LIMIT, preselect: int = REGION_PRESELECT) -> DataFrame:
+    """:func:`region_options` from wide rows with their ``name`` and ``is_national``."""
+    names = (rows.where(~F.col("is_national")).select("dataset_id", "komoditas", trim_ws("name").alias("region"))
              .where(F.col("region") != "").distinct())
     counts = names.groupBy("dataset_id", "komoditas").agg(F.count(F.lit(1)).alias("n_names"))
     ranked = (names.withColumn("position", F.row_number().over(

@@ -438,6 +438,34 @@ SELECT l.komoditas, l.month, l.n_regions::INTEGER AS n_regions, l.region AS chea
 FROM ranked l JOIN ranked h ON l.komoditas = h.komoditas AND l.month = h.month
 WHERE l.lo_rank = 1 AND h.hi_rank = 1 AND l.n_regions >= 2""")
 
+SUSPECT_PRICES_SQL = _with(f"""
+, medians AS (SELECT komoditas, median(price) AS median_price FROM clean WHERE price IS NOT NULL GROUP BY ALL),
+undotted AS (
+  SELECT dataset_id, row_order, period_label, komoditas, region, cell, price, median_price,
+    CASE WHEN NOT {MISSING_SQL.format(c="replace(cell, '.', '')")}
+      THEN {NUMBER_SQL.format(c="replace(cell, '.', '')")} END AS other
+  FROM clean JOIN medians USING (komoditas)
+  WHERE price > median_price * 10 OR price < median_price / 10
+)
+SELECT * EXCLUDE (other), CASE WHEN other BETWEEN median_price / 10 AND median_price * 10 THEN other END AS suggested_price
+FROM undotted""")
+
+TREND_CHART_SQL = f"""{_GRID_WITH}{_BANDS}, {_TREND_ROWS},
+offered AS ({REGION_OPTIONS_SQL}),
+opening AS ({DISTINCT_COMMODITIES_SQL}),
+shown AS (
+  SELECT w.* FROM winners w JOIN offered o USING (dataset_id, komoditas, region) WHERE o.selected
+  UNION ALL
+  SELECT dataset_id, komoditas, arg_min(region, row_order), min(row_order) FROM wide w
+  WHERE is_national AND NOT EXISTS (
+    SELECT 1 FROM offered o WHERE o.dataset_id = w.dataset_id AND o.komoditas = w.komoditas)
+  GROUP BY dataset_id, komoditas
+)
+SELECT g.dataset_id, g.komoditas, g.region, g.period, g.price, b.middle, b.upper, b.lower, b.alert, o.is_default
+FROM shown s JOIN grid g USING (dataset_id, row_order)
+JOIN opening o ON o.dataset_id = g.dataset_id AND o.komoditas = g.komoditas
+LEFT JOIN bands b ON b.dataset_id = g.dataset_id AND b.row_order = g.row_order AND b.period = g.period"""
+
 STATED_RESULTS = {
     "clean_prices": CLEAN_PRICES_SQL,
     "price_reject_report": PRICE_REJECT_REPORT_SQL,
@@ -473,4 +501,6 @@ STATED_RESULTS = {
     "downsample": DOWNSAMPLE_SQL,
     "trend_series": TREND_SERIES_SQL,
     "region_correlation": REGION_CORRELATION_SQL,
+    "trend_chart": TREND_CHART_SQL,
+    "suspect_prices": SUSPECT_PRICES_SQL,
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, history
+from pricelens.operators import analytics, history, markets
 from pricelens.operators import dimensions as dims
 from pricelens.operators.catalog import created_at
-from pricelens.operators.cleaning import clean_cells, parse_periods
+from pricelens.operators.cleaning import clean_cells, clean_prices, median_prices, parse_periods, suspect_prices
 from pricelens.session import run_folder
 from pricelens.sources.tables import read_table
 
@@ -74,3 +74,19 @@ def seasonal_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def commodity_group_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """The monthly national price of the dashboard's preset commodity groups."""
     return history.commodity_group_trend(_national(spark, root))
+
+
+def food_price_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """One chained monthly price index of all commodities, nationally."""
+    return history.food_price_index(_written(_national(spark, root), run_folder(spark, "monthly-means")))
+
+
+def suspect_prices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored prices that are probably wrong by a factor, with the price probably meant."""
+    cleaned = clean_prices(read_table(spark, root, "price_cells"))
+    return suspect_prices(cleaned, _written(median_prices(cleaned), run_folder(spark, "median-prices")))
+
+
+def market_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Regencies grouped into markets whose prices for a commodity move together."""
+    return markets.market_clusters(analytics.regency_monthly_means(clean_cells(read_table(spark, root, "price_cells"))))
