@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import is_national, parse_period, trim_ws
 from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells, with_periods
+from pricelens.operators.joins import lookup_join
 
 PREVIEW_ROWS = 50
 REGION_LIMIT = 10
@@ -120,13 +121,43 @@ def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     ``level``, then the labels in date order holding the raw cell text.
     """
     labels = ordered_labels(cells) if labels is None else labels
-    distinct = distinct_cells(cells)
-    rows = (distinct.groupBy("dataset_id", "row_order")
+    placed = distinct_cells(with_positions(cells, labels), ["_position"])
+    rows = (placed.groupBy("dataset_id", "row_order")
             .agg(F.first("komoditas").alias("Komoditas"), F.first("name").alias("name"),
-                 F.min("level").alias("level"),
-                 F.map_from_entries(F.collect_list(F.struct("period_label", "cell"))).alias("_cells")))
-    return rows.select("dataset_id", "row_order", "Komoditas", "name", "level",
-                       *[F.try_element_at("_cells", F.lit(lab)).alias(lab) for lab in labels])
+                 F.min("level").alias("level"), positioned_cells().alias("_placed")))
+    return spread_positions(rows, ["dataset_id", "row_order", "Komoditas", "name", "level"], labels)
+
+
+def spread_positions(rows: DataFrame, keep: list[str], labels: list[str]) -> DataFrame:
+    """The ``keep`` columns, then one column per label from the row's ``_placed`` cells."""
+    return rows.select(*keep, in_positions("_placed").alias("_cells")).select(
+        *keep, *[F.get("_cells", F.lit(i)).alias(lab) for i, lab in enumerate(labels)])
+
+
+def with_positions(cells: DataFrame, labels: list[str]) -> DataFrame:
+    """Cells with ``_position``, the place of their ``period_label`` in ``labels``, null if it isn't there."""
+    places = cells.sparkSession.createDataFrame(list(enumerate(labels)), "_position int, period_label string")
+    return lookup_join(cells, places, "period_label", "left")
+
+
+def positioned_cells() -> Column:
+    """Aggregate: a wide row's cells that have a position, in its order."""
+    return F.sort_array(F.collect_list(F.when(F.col("_position").isNotNull(), F.struct("_position", "cell"))))
+
+
+def in_positions(placed: str) -> Column:
+    """The cells of :func:`positioned_cells` as an array with nulls in between, so that each column is found at once.
+
+    Of several cells in one position the smallest counts.
+    """
+    def nulls(n: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("string"), n)
+
+    def with_gap(cell: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(placed, i - 1)["_position"]).otherwise(-1)
+        return F.when(cell["_position"] > before, F.concat(nulls(cell["_position"] - before - 1), F.array(cell["cell"])))
+
+    return F.flatten(F.array_compact(F.transform(placed, with_gap)))
 
 
 def unpivot_wide(wide: DataFrame, labels: list[str]) -> DataFrame:

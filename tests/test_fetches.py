@@ -77,3 +77,14 @@ def test_numbers_keep_their_digits(spark):
 def test_a_body_that_repeats_a_key_is_invalid(spark):
     body = '[{"name": "A", "Jan 2024": "1", "Jan 2024": "2"}]'
     assert fx.unpivot_grid(_fetches(spark, [(1, 1, "a", 1, 200, None, body)])).count() == 0
+
+
+def test_stacked_grids_align_their_periods(spark):
+    # Made-up replies: their periods overlap, and come in another order than time.
+    bodies = [(1, 1, "a", 1, 200, None, '[{"name":"X","level":1,"Feb 2024":"2","Des 2023":"0"},{"name":"Y","level":2,"Feb 2024":null}]'),
+              (2, 1, "b", 1, 200, None, '[{"name":"Z","level":0,"Jan 2024":"1"}]')]
+    grid = fx.union_grids(_fetches(spark, bodies))
+    assert grid.columns[5:] == ["Des 2023", "Jan 2024", "Feb 2024"]
+    assert {r["name"]: (r["Komoditas"], *tuple(r)[5:]) for r in grid.collect()} == {
+        "X": ("A", "0", None, "2"), "Y": ("A", None, None, None), "Z": ("B", None, "1", None)}
+    assert fx.union_grids(_fetches(spark, bodies), ["Feb 2024"]).where("name = 'X'").first()["Feb 2024"] == "2"
