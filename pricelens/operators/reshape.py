@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import is_national, parse_period, trim_ws
-from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells, with_periods
+from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells, label_periods
 from pricelens.operators.joins import lookup_join
 
 PREVIEW_ROWS = 50
@@ -98,8 +98,8 @@ def filter_scope(cells: DataFrame, start: dt.date, end: dt.date,
     scoped = cells.where(pre)
     if regions:
         scoped = scoped.where(trim_ws("name").isin(list(regions)))
-    with_period = distinct_cells(with_periods(scoped), ["period"])
-    return with_period.where(F.col("period").between(F.lit(start), F.lit(end)))
+    with_period = lookup_join(distinct_cells(scoped), label_periods(scoped), "period_label", "left")
+    return with_period.select(*CELL_COLUMNS, "period").where(F.col("period").between(F.lit(start), F.lit(end)))
 
 
 def ordered_labels(cells: DataFrame) -> list[str]:
@@ -121,7 +121,7 @@ def pivot_grid(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:
     ``level``, then the labels in date order holding the raw cell text.
     """
     labels = ordered_labels(cells) if labels is None else labels
-    placed = distinct_cells(with_positions(cells, labels), ["_position"])
+    placed = with_positions(distinct_cells(cells), labels)
     rows = (placed.groupBy("dataset_id", "row_order")
             .agg(F.first("komoditas").alias("Komoditas"), F.first("name").alias("name"),
                  F.min("level").alias("level"), positioned_cells().alias("_placed")))
