@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
-from pricelens.operators.cleaning import CELL_COLUMNS
+from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells
 from pricelens.sources import fs
 
 DEFAULT_BUCKETS = 64
@@ -176,8 +176,9 @@ def save_dataset(store: DatasetStore, cells: DataFrame, catalog: DataFrame | Non
 def load_cells(cells: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct cells of the requested ids, and the requested ids that have no cells (the errors)."""
     wanted = ids.select(F.col("id").alias("dataset_id")).distinct()
-    loaded = cells.select(*CELL_COLUMNS).join(wanted, "dataset_id", "left_semi").distinct()
-    missing = wanted.join(cells.select("dataset_id"), "dataset_id", "left_anti") \
+    loaded = distinct_cells(cells).join(wanted, "dataset_id", "left_semi")
+    # Distinct ids, as a join may send this side whole to every task.
+    missing = wanted.join(cells.select("dataset_id").distinct(), "dataset_id", "left_anti") \
         .withColumn("error", F.lit("no stored data"))
     return loaded, missing
 

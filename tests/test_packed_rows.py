@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 from pricelens.operators.cleaning import CELL_COLUMNS, _pack_runs, distinct_cells
+from pricelens.sources import store as st
 from tests.conftest import CELL_SCHEMA
 
 
@@ -25,3 +26,11 @@ def test_distinct_cells_in_any_order(spark):
             _cell(0, "Jan 2024", "1"), _cell(1, "Jan 2024", None), _cell(0, "Jan 2024", "1", level=None)]
     found = distinct_cells(spark.createDataFrame(rows, CELL_SCHEMA).repartition(3))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_ids_without_cells_are_found_from_distinct_ids(spark):
+    cells = spark.createDataFrame([_cell(0, "Jan 2024", "1")], CELL_SCHEMA)
+    _, missing = st.load_cells(cells, spark.createDataFrame([("d",), ("e",)], "id string"))
+    assert [r["dataset_id"] for r in missing.collect()] == ["e"]
+    plan = missing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2
