@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import trim_ws
-from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells
+from pricelens.operators.cleaning import CELL_COLUMNS, ROW_COLUMNS, distinct_cells, distinct_rows
 from pricelens.sources import fs
 
 DEFAULT_BUCKETS = 64
@@ -74,16 +74,18 @@ class DatasetStore:
 
     # -- cells -----------------------------------------------------------
     def write_cells(self, cells: DataFrame) -> str:
-        """Write distinct cells to a new run folder and return the run.
+        """Write the distinct ones of ``cells`` to a new run folder and return the run.
 
         They are rebalanced so that each bucket and commodity gets few large
-        files, and can be read once a catalog entry names the run.
+        files, and can be read once a catalog entry names the run. They move and
+        are sorted as wide rows, which are unpacked just before they are written.
         """
         run = uuid.uuid4().hex
-        (cells.select(*CELL_COLUMNS)
+        (distinct_rows(cells)
          .withColumns({"bucket": bucket_of("dataset_id", self.buckets), "commodity": F.col("komoditas")})
          .hint("rebalance", "bucket", "commodity")
-         .sortWithinPartitions("dataset_id", "row_order", "period_label")
+         .sortWithinPartitions("dataset_id", "row_order")
+         .select(*ROW_COLUMNS, F.inline_outer("cells"), "bucket", "commodity")
          .write.mode("error").partitionBy("bucket", "commodity").parquet(f"{self.cells_path}/run={run}"))
         return run
 
@@ -162,7 +164,7 @@ def save_dataset(store: DatasetStore, cells: DataFrame, catalog: DataFrame | Non
     the registrations (dataset_id, name, n_rows, commodity_count, commodities,
     province) read back from the new catalog version.
     """
-    run = store.write_cells(cells.select(*CELL_COLUMNS).distinct())
+    run = store.write_cells(cells)
     saved_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
     saved = store.register(registrations(cells, catalog).select(
         F.col("dataset_id").alias("id"), "name", F.lit(saved_at).alias("timestamp"),

@@ -28,6 +28,12 @@ def test_distinct_cells_in_any_order(spark):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
 
 
+def test_a_store_writes_repeated_cells_once(spark, scratch):
+    store = st.DatasetStore(spark, f"{scratch}/store")
+    run = store.write_cells(spark.createDataFrame([_cell(0, "Jan 2024", "1")] * 3, CELL_SCHEMA))
+    assert spark.read.parquet(f"{store.cells_path}/run={run}").count() == 1
+
+
 def test_ids_without_cells_are_found_from_distinct_ids(spark):
     cells = spark.createDataFrame([_cell(0, "Jan 2024", "1")], CELL_SCHEMA)
     _, missing = st.load_cells(cells, spark.createDataFrame([("d",), ("e",)], "id string"))
