@@ -4,7 +4,10 @@ import pyarrow as pa
 
 from pricelens.operators.cleaning import CELL_COLUMNS, _pack_runs, distinct_cells
 from pricelens.sources import store as st
-from tests.conftest import CELL_SCHEMA
+from pricelens.sources.workbooks import HEADER, workbook_rows
+from tests.conftest import CELL_SCHEMA, grid_cells
+
+LABELS = ["Jan 2024", "Feb 2024", "Mar 2024"]
 
 
 def _cell(row, label, cell, level=2, name="X"):
@@ -40,3 +43,10 @@ def test_ids_without_cells_are_found_from_distinct_ids(spark):
     assert [r["dataset_id"] for r in missing.collect()] == ["e"]
     plan = missing._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 2
+
+
+def test_a_workbooks_rows_are_in_one_partition(spark):
+    cells = grid_cells(spark, "d", [("Rice", f"R{i}", 2, ["1", "2", "3"]) for i in range(40)], LABELS)
+    parts = workbook_rows(cells).rdd.glom().map(lambda rows: [r["first_row"] for r in rows]).collect()
+    filled = [p for p in parts if p]
+    assert len(filled) == 1 and len(filled[0]) == 81 and filled[0].count(HEADER) == 1
