@@ -2,7 +2,8 @@
 
 import pyarrow as pa
 
-from pricelens.operators.cleaning import CELL_COLUMNS, _pack_runs, distinct_cells
+from pricelens.operators.cleaning import CELL_COLUMNS, _pack_runs, clean_cells, distinct_cells
+from pricelens.operators.series import region_correlation
 from pricelens.sources import store as st
 from pricelens.sources.workbooks import HEADER, workbook_rows
 from tests.conftest import CELL_SCHEMA, grid_cells
@@ -50,3 +51,14 @@ def test_a_workbooks_rows_are_in_one_partition(spark):
     parts = workbook_rows(cells).rdd.glom().map(lambda rows: [r["first_row"] for r in rows]).collect()
     filled = [p for p in parts if p]
     assert len(filled) == 1 and len(filled[0]) == 81 and filled[0].count(HEADER) == 1
+
+
+def test_correlation_needs_no_aggregate_over_pairs(spark):
+    rows = [("Rice", "A", 2, ["0.1", "0.1", "0.1"]), ("Rice", "B", 2, ["1", "2", "3"]),
+            ("Rice", "C", 2, ["6", "4", "2"]), ("Rice", "D", 2, ["6", "", "2"])]
+    found = region_correlation(clean_cells(grid_cells(spark, "d", rows, LABELS)))
+    values = {(r["region_a"], r["region_b"]): (r["n_shared"], r["correlation"] and round(r["correlation"], 12))
+              for r in found.collect()}
+    assert values == {("A", "B"): (3, None), ("A", "C"): (3, None), ("B", "C"): (3, -1.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Aggregate" in line and "region_a" in line]
