@@ -6,6 +6,7 @@ from pricelens.operators.cleaning import CELL_COLUMNS, _pack_runs, clean_cells,
 from pricelens.operators.series import region_correlation
 from pricelens.sources import store as st
 from pricelens.sources.workbooks import HEADER, workbook_rows
+from pricelens.streaming.index import new_prices
 from tests.conftest import CELL_SCHEMA, grid_cells
 
 LABELS = ["Jan 2024", "Feb 2024", "Mar 2024"]
@@ -62,3 +63,11 @@ def test_correlation_needs_no_aggregate_over_pairs(spark):
     assert values == {("A", "B"): (3, None), ("A", "C"): (3, None), ("B", "C"): (3, -1.0)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.split("\n") if "Aggregate" in line and "region_a" in line]
+
+
+def test_a_batch_run_again_keeps_its_own_prices(spark, scratch):
+    batch = spark.createDataFrame([_cell(i, "Jan 2024", str(i)) for i in (1, 2, 2, 3)], CELL_SCHEMA)
+    for batch_id, row in ((0, 1), (1, 2)):
+        new_prices(spark.createDataFrame([_cell(row, "Jan 2024", "9")], CELL_SCHEMA), batch_id, f"{scratch}/none").write.parquet(
+            f"{scratch}/prices/batch_id={batch_id}")
+    assert sorted(r["price"] for r in new_prices(batch, 1, f"{scratch}/prices").collect()) == [2.0, 3.0]
