@@ -38,6 +38,8 @@ from pricelens.operators.cleaning import CELL_COLUMNS, ROW_COLUMNS, distinct_cel
 from pricelens.sources import fs
 
 DEFAULT_BUCKETS = 64
+#: Tasks for each bucket from which it is cut into slices.
+SLICE_TASKS = 4
 UNKNOWN_PROVINCE = "Unknown"
 CATALOG_COLUMNS = ["id", "name", "timestamp", "rows", "komoditas_count", "komoditas", "provinsi"]
 ENTRIES = ("id string, name string, timestamp string, rows long, komoditas_count int, komoditas array<string>, "
@@ -76,19 +78,25 @@ class DatasetStore:
     def write_cells(self, cells: DataFrame) -> str:
         """Write the distinct ones of ``cells`` to a new run folder and return the run.
 
-        They are rebalanced so that each bucket and commodity gets few large
-        files, and can be read once a catalog entry names the run. They move and
-        are sorted as wide rows, which are unpacked just before they are written.
+        They can be read once a catalog entry names the run.
         """
         run = uuid.uuid4().hex
-        (distinct_rows(cells)
-         .withColumns({"bucket": bucket_of("dataset_id", self.buckets), "commodity": F.col("komoditas")})
-         .hint("rebalance", "bucket", "commodity")
-         .sortWithinPartitions("dataset_id", "row_order")
-         .select(*ROW_COLUMNS, F.inline_outer("cells"), "bucket", "commodity")
+        (self.cells_to_write(cells)
          .write.mode("error").partitionBy("bucket", "commodity").parquet(f"{self.cells_path}/run={run}"))
         return run
 
+    def cells_to_write(self, cells: DataFrame) -> DataFrame:
+        """The distinct cells, moved once to the task that writes their bucket and commodity, so that each gets few files."""
+        # With many more tasks than buckets, a bucket is cut into slices, so that a very common commodity is shared out.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = -(-tasks // (SLICE_TASKS * self.buckets))
+        placed = cells.withColumns({
+            "bucket": bucket_of("dataset_id", self.buckets), "commodity": F.col("komoditas"),
+            "slice": F.pmod(F.xxhash64("dataset_id", F.lit("slice")), F.lit(slices))})
+        return (distinct_rows(placed, ("bucket", "commodity", "slice"))
+                .sortWithinPartitions("bucket", "commodity", "dataset_id", "row_order")
+                .select(*ROW_COLUMNS, F.inline_outer("cells"), "bucket", "commodity"))
+
     def read_cells(self, ids: DataFrame | None = None) -> DataFrame:
         """The cells of all catalogued datasets, or of those in ``ids(id)``."""
         if not fs.exists(self.spark, self.cells_path):
