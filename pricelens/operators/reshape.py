@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import is_national, parse_period, trim_ws
-from pricelens.operators.cleaning import CELL_COLUMNS, distinct_cells, label_periods
+from pricelens.operators.cleaning import CELL_COLUMNS, ROW_COLUMNS, distinct_cells, distinct_rows, label_periods
 from pricelens.operators.joins import lookup_join
 
 PREVIEW_ROWS = 50
@@ -69,13 +69,11 @@ def region_options_of_rows(rows: DataFrame, limit: int = REGION_LIMIT, preselect
 
 def dataset_preview(cells: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """Cells of the first n wide rows of every dataset, with its total wide row count."""
-    rows = cells.select("dataset_id", "row_order").distinct()
-    totals = rows.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("total_rows"))
-    first_n = (rows.withColumn("rn", F.row_number().over(
-        Window.partitionBy("dataset_id").orderBy("row_order")))
-        .where(F.col("rn") <= n).drop("rn"))
-    kept = distinct_cells(cells).join(first_n, ["dataset_id", "row_order"], "left_semi")
-    return kept.join(totals, "dataset_id").select(*CELL_COLUMNS, "total_rows")
+    dataset = Window.partitionBy("dataset_id")
+    # Wide rows are counted and left out before their cells are unpacked.
+    placed = distinct_rows(cells).withColumn("_place", F.dense_rank().over(dataset.orderBy("row_order")))
+    kept = placed.withColumn("total_rows", F.max("_place").over(dataset).cast("long")).where(F.col("_place") <= n)
+    return kept.select(*ROW_COLUMNS, F.inline_outer("cells"), "total_rows").select(*CELL_COLUMNS, "total_rows")
 
 
 def _year_tokens(start: dt.date, end: dt.date) -> list[str]:

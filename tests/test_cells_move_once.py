@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricelens.operators import reshape
 from pricelens.sources.store import DatasetStore
 from tests.conftest import grid_cells
 
@@ -23,6 +24,12 @@ def _moves(df):
     return [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "(period_label" not in line]
 
 
+def test_a_preview_moves_the_cells_once(cells):
+    preview = reshape.dataset_preview(cells, 2)
+    assert len(_moves(preview)) == 1
+    assert {(r["row_order"], r["total_rows"]) for r in preview.collect()} == {(0, 3), (1, 3)}
+
+
 def test_stored_cells_move_once(spark, cells, scratch):
     store = DatasetStore(spark, f"{scratch}/store", buckets=1)
     stored = store.cells_to_write(cells)
