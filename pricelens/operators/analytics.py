@@ -102,11 +102,12 @@ def commodity_average_last_row(clean: DataFrame) -> DataFrame:
 
 def region_means(clean: DataFrame) -> DataFrame:
     """Mean valid price per regional name across commodities at each dataset's latest period."""
-    bounds = dataset_period_bounds(clean).select("dataset_id", F.col("last_period").alias("period"))
-    regional = clean.where(~F.col("is_national") & F.col("price").isNotNull())
-    return (regional.join(bounds, ["dataset_id", "period"])
-            .groupBy("dataset_id", "region", "period")
-            .agg(F.avg("price").alias("mean_price"), F.count("price").alias("n_prices"))
+    # The latest period is that of all the dataset's cells, so every region's periods are summed up and then compared.
+    regional = F.when(~F.col("is_national"), F.col("price"))
+    periods = (clean.where(F.col("period").isNotNull()).groupBy("dataset_id", "region", "period")
+               .agg(F.avg(regional).alias("mean_price"), F.count(regional).alias("n_prices"))
+               .withColumn("_latest", F.max("period").over(Window.partitionBy("dataset_id"))))
+    return (periods.where((F.col("period") == F.col("_latest")) & (F.col("n_prices") > 0))
             .select("dataset_id", "region", "period", "mean_price", "n_prices"))
 
 

@@ -2,11 +2,15 @@
 
 import pytest
 
-from pricelens.operators import reshape
+from pricelens.operators import analytics, reshape
+from pricelens.operators.cleaning import clean_cells
 from pricelens.sources.store import DatasetStore
 from tests.conftest import grid_cells
 
 LABELS = ["Jan 2024", "Feb 2024"]
+ANALYSES = {
+    "region_means": analytics.region_means,
+}
 
 
 @pytest.fixture()
@@ -24,6 +28,18 @@ def _moves(df):
     return [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "(period_label" not in line]
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_analyses_of_a_dataset_move_no_cells_again(cells, name):
+    moves = _moves(ANALYSES[name](clean_cells(cells)))
+    assert moves and all("REPARTITION_BY_COL" in line for line in moves)
+
+
+def test_region_means_read_the_cells_once(cells):
+    means = analytics.region_means(clean_cells(cells))
+    assert len(_moves(means)) == 1
+    assert [(r["region"], r["mean_price"], r["n_prices"]) for r in means.collect()] == [("A", 3.0, 2)]
+
+
 def test_a_preview_moves_the_cells_once(cells):
     preview = reshape.dataset_preview(cells, 2)
     assert len(_moves(preview)) == 1
