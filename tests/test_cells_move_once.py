@@ -10,6 +10,7 @@ from tests.conftest import grid_cells
 LABELS = ["Jan 2024", "Feb 2024"]
 ANALYSES = {
     "region_means": analytics.region_means,
+    "disparity_matrix": lambda clean: analytics.disparity_matrix(analytics.region_means(clean)),
 }
 
 
