@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricelens.operators import analytics, reshape
+from pricelens.operators import analytics, reshape, series
 from pricelens.operators.cleaning import clean_cells
 from pricelens.sources.store import DatasetStore
 from tests.conftest import grid_cells
@@ -11,6 +11,7 @@ LABELS = ["Jan 2024", "Feb 2024"]
 ANALYSES = {
     "region_means": analytics.region_means,
     "disparity_matrix": lambda clean: analytics.disparity_matrix(analytics.region_means(clean)),
+    "rolling_stddev": lambda clean: series.rolling_stddev(series.series_grid(clean)),
 }
 
 
