@@ -12,6 +12,7 @@ ANALYSES = {
     "region_means": analytics.region_means,
     "disparity_matrix": lambda clean: analytics.disparity_matrix(analytics.region_means(clean)),
     "rolling_stddev": lambda clean: series.rolling_stddev(series.series_grid(clean)),
+    "bollinger_alerts": lambda clean: series.bollinger_bands(series.series_grid(clean)),
 }
 
 
