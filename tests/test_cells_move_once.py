@@ -13,6 +13,7 @@ ANALYSES = {
     "disparity_matrix": lambda clean: analytics.disparity_matrix(analytics.region_means(clean)),
     "rolling_stddev": lambda clean: series.rolling_stddev(series.series_grid(clean)),
     "bollinger_alerts": lambda clean: series.bollinger_bands(series.series_grid(clean)),
+    "early_warning_scan": lambda clean: series.early_warning_scan(series.bollinger_bands(series.series_grid(clean))),
 }
 
 
