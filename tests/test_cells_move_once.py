@@ -56,3 +56,10 @@ def test_stored_cells_move_once(spark, cells, scratch):
     assert len(_moves(stored)) == 1
     assert "REBALANCE" not in stored._jdf.queryExecution().executedPlan().toString()
     assert stored.count() == 6
+
+
+def test_charts_read_the_wide_rows_once(cells):
+    charts = series.drawn_charts(series.stored_rows(cells), series.stored_axes(cells))
+    plan = charts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert sorted(charts.collect()) == sorted(series.trend_chart(clean_cells(cells.union(cells))).collect())
