@@ -63,3 +63,17 @@ def test_charts_read_the_wide_rows_once(cells):
     plan = charts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1
     assert sorted(charts.collect()) == sorted(series.trend_chart(clean_cells(cells.union(cells))).collect())
+
+
+SERIES = {
+    "rolling_stddev": series.rolling_stddev,
+}
+
+
+@pytest.mark.parametrize("name", SERIES)
+def test_series_move_only_what_they_return(cells, name):
+    found = SERIES[name](series.stored_grid(cells)).select("dataset_id", "row_order", "period", "price")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    moved = plan[next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line) + 1]
+    assert "row_order#" in moved and "name#" not in moved and "komoditas#" not in moved
+    assert sorted(found.collect()) == sorted(SERIES[name](series.series_grid(clean_cells(cells))).select(*found.columns).collect())
