@@ -67,6 +67,7 @@ def test_charts_read_the_wide_rows_once(cells):
 
 SERIES = {
     "rolling_stddev": series.rolling_stddev,
+    "bollinger_alerts": lambda grid: series.bollinger_bands(grid, n=2),
 }
 
 
