@@ -68,6 +68,7 @@ def test_charts_read_the_wide_rows_once(cells):
 SERIES = {
     "rolling_stddev": series.rolling_stddev,
     "bollinger_alerts": lambda grid: series.bollinger_bands(grid, n=2),
+    "early_warning_scan": lambda grid: series.early_warning_scan(series.bollinger_bands(grid, n=2, k=0.5)),
 }
 
 
