@@ -26,14 +26,21 @@ def dataset_provinces(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("row_level") == 1).groupBy("dataset_id").agg(F.min("region").alias("province"))
 
 
+def in_provinces(clean: DataFrame) -> DataFrame:
+    """``clean`` with the ``province`` of each dataset, null if it has none.
+
+    :func:`pricelens.operators.cleaning.placed_cells` has it already, so those cells aren't read again.
+    """
+    return clean if "province" in clean.columns else clean.join(dataset_provinces(clean), "dataset_id", "left")
+
+
 def dataset_prices(clean: DataFrame, grains: DataFrame) -> DataFrame:
     """What each dataset has to say about each commodity, province, region, grain and period.
 
     ``grains`` has each ``period_label``'s ``grain``. Where a dataset repeats a
     region, ``first`` is the price of its first row; ``lowest`` and ``highest`` are over all.
     """
-    valid = lookup_join(clean.where("price is not null and period is not null"), grains, "period_label", "inner")
-    placed = valid.join(dataset_provinces(clean), "dataset_id", "left")
+    placed = lookup_join(in_provinces(clean).where("price is not null and period is not null"), grains, "period_label", "inner")
     regional = ~F.col("is_national")
     return (placed.select("dataset_id", "komoditas", F.when(regional, F.col("province")).alias("province"),
                           F.when(regional, F.col("region")).alias("region"), "grain", "period", "price",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.operators import analytics, history, markets
 from pricelens.operators import dimensions as dims
 from pricelens.operators.catalog import created_at
-from pricelens.operators.cleaning import clean_cells, clean_prices, median_prices, parse_periods, suspect_prices
+from pricelens.operators.cleaning import clean_cells, clean_prices, median_prices, parse_periods, placed_cells, suspect_prices
 from pricelens.session import run_folder
 from pricelens.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def _saved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dataset_prices(cells: DataFrame) -> DataFrame:
-    return history.dataset_prices(clean_cells(cells), parse_periods(cells).select("period_label", "grain"))
+    return history.dataset_prices(placed_cells(cells), parse_periods(cells).select("period_label", "grain"))
 
 
 def merge_price_history_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

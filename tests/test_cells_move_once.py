@@ -2,8 +2,8 @@
 
 import pytest
 
-from pricelens.operators import analytics, reshape, series
-from pricelens.operators.cleaning import clean_cells
+from pricelens.operators import analytics, history, reshape, series
+from pricelens.operators.cleaning import clean_cells, parse_periods, placed_cells
 from pricelens.sources.store import DatasetStore
 from tests.conftest import grid_cells
 
@@ -79,3 +79,13 @@ def test_series_move_only_what_they_return(cells, name):
     moved = plan[next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line) + 1]
     assert "row_order#" in moved and "name#" not in moved and "komoditas#" not in moved
     assert sorted(found.collect()) == sorted(SERIES[name](series.series_grid(clean_cells(cells))).select(*found.columns).collect())
+
+
+def test_a_datasets_province_comes_with_its_cells(spark):
+    cells = grid_cells(spark, "d", [("Rice", "Semua Provinsi", 0, ["9", "9"]), ("Rice", " P ", 1, ["1", "2"]),
+                                    ("Rice", "Q", 1, ["1", "2"]), ("Rice", "A", 2, ["3", ""])], LABELS)
+    grains = parse_periods(cells).select("period_label", "grain")
+    placed = history.dataset_prices(placed_cells(cells), grains)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert {(r["province"], r["region"]) for r in placed.collect()} == {(None, None), ("P", "P"), ("P", "Q"), ("P", "A")}
+    assert sorted(placed.collect(), key=str) == sorted(history.dataset_prices(clean_cells(cells), grains).collect(), key=str)
