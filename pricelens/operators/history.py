@@ -98,11 +98,15 @@ def plan_backfill(clean: DataFrame, provinces: DataFrame, categories: DataFrame)
     months asked for run from the first to the last with any price. A month is covered by
     any regional price in a dataset of the province; names are compared exactly.
     """
-    valid = clean.where("price is not null and period is not null")
-    span = valid.agg(F.min(_month_number("period")).alias("first"), F.max(_month_number("period")).alias("last"))
-    covered = (valid.where(~F.col("is_national")).join(dataset_provinces(clean), "dataset_id")
-               .groupBy(F.col("province").alias("province_name"), F.col("komoditas").alias("commodity_name"))
-               .agg(F.array_sort(F.collect_set(_month_number("period"))).alias("months")))
+    checkpoint_root(clean.sparkSession)
+    month = _month_number("period")
+    # One row per province and commodity, kept, as both the span and the gaps are read from it.
+    priced = (in_provinces(clean).where("price is not null and period is not null")
+              .groupBy(F.col("province").alias("province_name"), F.col("komoditas").alias("commodity_name"))
+              .agg(F.min(month).alias("first"), F.max(month).alias("last"),
+                   F.array_sort(F.collect_set(F.when(~F.col("is_national"), month))).alias("months")).checkpoint())
+    span = priced.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    covered = priced.select("province_name", "commodity_name", "months")
     # Every province is asked for every commodity; both listings are short and don't grow with the prices.
     pairs = (provinces.select("province_id", "province_name")
              .crossJoin(F.broadcast(categories.select("comcat_id", "commodity_name"))).crossJoin(F.broadcast(span)))

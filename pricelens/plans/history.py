@@ -45,7 +45,7 @@ def superseded_datasets_job(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """What to request next: the months without prices of every listed province and commodity."""
-    return history.plan_backfill(clean_cells(read_table(spark, root, "price_cells")),
+    return history.plan_backfill(placed_cells(read_table(spark, root, "price_cells")),
                                  dims.normalize_provinces(read_table(spark, root, "provinces")),
                                  dims.commodity_categories(read_table(spark, root, "commodities")))
 

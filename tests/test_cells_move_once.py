@@ -89,3 +89,11 @@ def test_a_datasets_province_comes_with_its_cells(spark):
     assert placed._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
     assert {(r["province"], r["region"]) for r in placed.collect()} == {(None, None), ("P", "P"), ("P", "Q"), ("P", "A")}
     assert sorted(placed.collect(), key=str) == sorted(history.dataset_prices(clean_cells(cells), grains).collect(), key=str)
+
+
+def test_gaps_in_the_history_are_found_without_reading_the_cells_again(spark, cells):
+    provinces = spark.createDataFrame([("1", "P")], "province_id string, province_name string")
+    categories = spark.createDataFrame([("c", "Rice")], "comcat_id string, commodity_name string")
+    gaps = history.plan_backfill(placed_cells(cells), provinces, categories)
+    assert "REPARTITION_BY_COL" not in gaps._jdf.queryExecution().executedPlan().toString()
+    assert [r["n_months"] for r in gaps.collect()] == [2]
