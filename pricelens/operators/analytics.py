@@ -115,13 +115,15 @@ def disparity_matrix(means: DataFrame, warning_pct: float = DISPARITY_WARNING_PC
                      danger_pct: float = DISPARITY_DANGER_PCT) -> DataFrame:
     """Asymmetric percentage gap for every ordered pair of a dataset's regions.
 
-    The input is already one row per (dataset, region), so the pairing is an
-    equi-join on the dataset over aggregates, never over raw cells.
+    The input is one row per (dataset, region). A dataset's regions, at most the rows
+    of one sheet, are listed and paired with each other, so the input is read once.
     """
-    a = means.select("dataset_id", F.col("region").alias("region_a"), F.col("mean_price").alias("mean_a"))
-    b = means.select("dataset_id", F.col("region").alias("region_b"), F.col("mean_price").alias("mean_b"))
+    regions = means.groupBy("dataset_id").agg(F.collect_list(F.struct("region", "mean_price")).alias("regions"))
+    pairs = regions.select("dataset_id", "regions", F.explode("regions").alias("a")).select(
+        "dataset_id", "a", F.explode("regions").alias("b"))
     gap = F.abs(F.col("mean_a") - F.col("mean_b")) / F.col("mean_a") * 100.0
-    return (a.join(b, "dataset_id")
+    return (pairs.select("dataset_id", F.col("a.region").alias("region_a"), F.col("b.region").alias("region_b"),
+                         F.col("a.mean_price").alias("mean_a"), F.col("b.mean_price").alias("mean_b"))
             .where(F.col("region_a") != F.col("region_b"))
             .withColumn("gap_pct", gap)
             .withColumn("severity",

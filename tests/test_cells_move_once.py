@@ -97,3 +97,11 @@ def test_gaps_in_the_history_are_found_without_reading_the_cells_again(spark, ce
     gaps = history.plan_backfill(placed_cells(cells), provinces, categories)
     assert "REPARTITION_BY_COL" not in gaps._jdf.queryExecution().executedPlan().toString()
     assert [r["n_months"] for r in gaps.collect()] == [2]
+
+
+def test_regions_are_paired_without_reading_the_cells_again(cells):
+    pairs = analytics.disparity_matrix(analytics.region_means(clean_cells(cells.unionByName(
+        cells.where("name = 'A'").selectExpr("dataset_id", "row_order + 9 as row_order", "komoditas", "'C' as name", "level",
+                                             "period_label", "'6' as cell")))))
+    assert len(_moves(pairs)) == 1
+    assert {(r["region_a"], r["region_b"], r["gap_pct"]) for r in pairs.collect()} == {("A", "C", 100.0), ("C", "A", 50.0)}
