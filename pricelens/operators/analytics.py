@@ -227,21 +227,41 @@ def national_top_movers(clean: DataFrame, k: int = 3) -> DataFrame:
         side("loser", F.col("change_pct").asc()))
 
 
+PRICE_ROW = ["dataset_id", "row_order", "komoditas", "region", "is_national"]
+
+
+def packed_prices(clean: DataFrame) -> DataFrame:
+    """Cleaned cells as wide rows with one array of periods and one of prices, far smaller than their cells."""
+    cells = F.sort_array(F.collect_list(F.struct("period", "period_label", "price")))
+    return clean.groupBy(*PRICE_ROW).agg(cells.alias("cells")).select(
+        *PRICE_ROW, F.col("cells.period").alias("period"), F.col("cells.price").alias("price"))
+
+
+def unpacked_prices(packed: DataFrame) -> DataFrame:
+    """Back from :func:`packed_prices` to cells, with their ``position`` by period and label in place of the label."""
+    return packed.select(*PRICE_ROW, F.posexplode(F.arrays_zip("period", "price")).alias("position", "cell")).select(
+        *PRICE_ROW, "position", "cell.period", "cell.price")
+
+
 def analyze_cells(cells: DataFrame) -> dict[str, DataFrame]:
     """The dashboard's six analyses over the given cells, sharing one cleaning.
 
-    The cleaned cells are checkpointed once (to the session's checkpoint
+    The cleaned prices are checkpointed once (to the session's checkpoint
     folder, which is shared storage on a cluster), so the six analyses read
-    them instead of each cleaning the raw cells again.
+    them instead of each cleaning the raw cells again. So are the trends and
+    price changes, of which each is used twice.
     """
     from pricelens.operators.regression import forecast, trend_fit
     from pricelens.session import checkpoint_root
 
     checkpoint_root(cells.sparkSession)
-    clean = clean_cells(cells).checkpoint(eager=True)
-    fits = trend_fit(clean)
-    changes = price_change(clean)
-    means = region_means(clean)
+    packed = packed_prices(clean_cells(cells)).checkpoint()
+    clean = unpacked_prices(packed)
+    # Where a row's or dataset's cells are needed together, the rows' arrays are moved, not their cells.
+    together = unpacked_prices(packed.repartition("dataset_id"))
+    fits = trend_fit(together).checkpoint()
+    changes = price_change(clean).checkpoint()
+    means = region_means(together)
     return {
         "movers": top_movers(changes),
         "index": price_index(clean),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricelens.operators import analytics, history, reshape, series
+from pricelens.operators import analytics, history, regression, reshape, series
 from pricelens.operators.cleaning import clean_cells, parse_periods, placed_cells
 from pricelens.sources.store import DatasetStore
 from tests.conftest import grid_cells
@@ -105,3 +105,21 @@ def test_regions_are_paired_without_reading_the_cells_again(cells):
                                              "period_label", "'6' as cell")))))
     assert len(_moves(pairs)) == 1
     assert {(r["region_a"], r["region_b"], r["gap_pct"]) for r in pairs.collect()} == {("A", "C", 100.0), ("C", "A", 50.0)}
+
+
+def test_kept_prices_are_small_and_fit_the_same_trends(spark):
+    # Made-up prices; two labels name the same day.
+    cells = grid_cells(spark, "d", [("Rice", "A", 2, ["4", "1", "2", "-"]), ("Rice", "B", 2, ["1", "x", "3", "8"])],
+                       ["Jan 2024 (I)", "Jan 2024", "Feb 2024", "Mar 2024"])
+    clean = clean_cells(cells)
+    packed = analytics.packed_prices(clean)
+    assert packed.count() == 2 and not {"cell", "period_label", "reason"} & set(packed.columns)
+    fits = regression.trend_fit(analytics.unpacked_prices(packed)).collect()
+    assert len(fits) == 2 and sorted(fits) == sorted(regression.trend_fit(clean).collect())
+
+
+def test_the_dashboards_analyses_read_kept_prices(cells):
+    for name, found in analytics.analyze_cells(cells).items():
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        kept = [line for line in plan.split("\n") if "LogicalRDD" in line]
+        assert kept and not any("reason#" in line or "period_label#" in line for line in kept), name
