@@ -88,3 +88,11 @@ def test_stacked_grids_align_their_periods(spark):
     assert {r["name"]: (r["Komoditas"], *tuple(r)[5:]) for r in grid.collect()} == {
         "X": ("A", "0", None, "2"), "Y": ("A", None, None, None), "Z": ("B", None, "1", None)}
     assert fx.union_grids(_fetches(spark, bodies), ["Feb 2024"]).where("name = 'X'").first()["Feb 2024"] == "2"
+
+
+def test_bodies_are_parsed_once(spark):
+    fetches = _fetches(spark, BODIES)
+    for found in (fx.unpivot_grid(fetches), fx.unwrap_payload(fetches)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        # Once as it is, and once for numbers as text.
+        assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 2
