@@ -46,13 +46,27 @@ PRICE_COLUMNS = ["request_id", "comcat_id", "commodity", "row_order", "region",
 VARIANT_BYTES = 128 << 20
 
 
-def reply_cells(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw cells of the chosen replies, and the chosen replies whose body is not valid JSON."""
-    chosen = fx.with_records(fx.chosen_replies(fetches))
+def parsed_replies(fetches: DataFrame) -> DataFrame:
+    """Every distinct attempt without its body: ``chosen``, the records if it is, and what the summary needs.
+
+    ``first_row`` is the place of the reply's first record among all of its request's, by commodity.
+    """
+    parsed = fx.with_records(fx.marked_replies(fetches)).withColumn(
+        "records", F.when(F.col("chosen"), F.col("records")))
+    before = Window.partitionBy("request_id").orderBy("comcat_id").rowsBetween(Window.unboundedPreceding, -1)
+    return parsed.select(
+        "request_id", "comcat_id", "commodity", "fetch_id", "http_status", "chosen", "valid_json", "n_records", "envelope",
+        "records", (F.octet_length("body") > VARIANT_BYTES).alias("too_large"), fx.n_rows("records").alias("_rows")
+    ).withColumn("first_row", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+
+
+def reply_cells(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw cells of the chosen ones of :func:`parsed_replies`, and the chosen replies whose body is not valid JSON."""
+    chosen = replies.where("chosen")
     invalid = (chosen.where(~F.col("valid_json"))
-               .select("request_id", "comcat_id", "fetch_id", F.when(F.octet_length("body") > VARIANT_BYTES, "too_large").otherwise("invalid_json").alias("reason")))
-    recs = fx.explode_records(chosen.where(F.col("valid_json")), ["request_id", "comcat_id", "commodity"])
-    return fx.record_cells(recs, ["request_id", "comcat_id", "commodity"]), invalid
+               .select("request_id", "comcat_id", "fetch_id", F.when(F.col("too_large"), "too_large").otherwise("invalid_json").alias("reason")))
+    keep = ["request_id", "comcat_id", "commodity", "first_row"]
+    return fx.record_cells(fx.explode_records(chosen.where("valid_json"), keep), keep), invalid
 
 
 def typed_cells(raw: DataFrame) -> DataFrame:
@@ -89,14 +103,10 @@ def catalog_entries(prices: DataFrame, requests: DataFrame, provinces: DataFrame
 
 def dataset_cells(raw: DataFrame) -> DataFrame:
     """Raw reply cells as the dataset store keeps them: a request's records numbered through its commodities."""
-    sizes = raw.groupBy("request_id", "comcat_id").agg((F.max("record_pos") + 1).alias("_records"))
-    before = Window.partitionBy("request_id").orderBy("comcat_id").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("request_id", "comcat_id", F.sum("_records").over(before).alias("_first"))
-    return (raw.where(F.col("request_id").isNotNull()).join(firsts, ["request_id", "comcat_id"], "left")
-            .select(F.col("request_id").cast("string").alias("dataset_id"),
-                    (F.coalesce("_first", F.lit(0)) + F.col("record_pos")).cast("long").alias("row_order"),
-                    F.col("commodity").alias("komoditas"), F.col("region").alias("name"), "level",
-                    "period_label", "cell"))
+    return raw.select(F.col("request_id").cast("string").alias("dataset_id"),
+                      (F.col("first_row") + F.col("record_pos")).cast("long").alias("row_order"),
+                      F.col("commodity").alias("komoditas"), F.col("region").alias("name"), "level",
+                      "period_label", "cell")
 
 
 def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFrame, provinces: DataFrame,
@@ -105,11 +115,11 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
     own = f"{store.root}/ingests/run={uuid.uuid4().hex}"
     dims.validate_requests(requests).write.mode("errorifexists").parquet(f"{own}/requests_validated")
 
-    raw, invalid = reply_cells(fetches)
-    # Reply bodies are parsed once; everything else reads the staged cells.
-    staged = run_folder(spark, "raw-cells")
-    raw.write.mode("errorifexists").parquet(staged)
-    raw = spark.read.schema(raw.schema).parquet(staged)
+    # Reply bodies are moved and parsed once; everything else reads the staged records.
+    parsed, staged = parsed_replies(fetches), run_folder(spark, "replies")
+    parsed.write.mode("errorifexists").parquet(staged)
+    replies = spark.read.schema(parsed.schema).parquet(staged)
+    raw, invalid = reply_cells(replies)
     cells = typed_cells(raw)
 
     rejected = (cells.where(F.col("reason").isNotNull())
@@ -128,7 +138,7 @@ def ingest_price_grids(spark: SparkSession, requests: DataFrame, fetches: DataFr
      .sortWithinPartitions("dataset_id", "comcat_id", "row_order", "period")
      .write.mode("errorifexists").partitionBy("bucket", "stored_under").parquet(f"{own}/prices"))
     stored = spark.read.schema(prices.schema).parquet(f"{own}/prices")
-    fx.ingest_summary(requests, fetches).write.mode("errorifexists").parquet(f"{own}/ingest_summary")
+    fx.summarize_replies(requests, replies).write.mode("errorifexists").parquet(f"{own}/ingest_summary")
 
     run = store.write_cells(dataset_cells(raw))
     store.register(catalog_entries(stored, requests, provinces), run)

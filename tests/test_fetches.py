@@ -1,6 +1,7 @@
 """Reply bodies in every envelope. The bodies are made up for the test."""
 
 from pricelens.operators import fetches as fx
+from pricelens.plans.ingest import dataset_cells, parsed_replies, reply_cells
 
 FETCH = ("fetch_id bigint, request_id bigint, comcat_id string, commodity string, attempt int, "
          "fetched_at timestamp_ntz, landed_at timestamp_ntz, http_status int, error string, body string")
@@ -92,7 +93,21 @@ def test_stacked_grids_align_their_periods(spark):
 
 def test_bodies_are_parsed_once(spark):
     fetches = _fetches(spark, BODIES)
-    for found in (fx.unpivot_grid(fetches), fx.unwrap_payload(fetches)):
+    for found in (fx.unpivot_grid(fetches), fx.unwrap_payload(fetches), fx.ingest_summary(fetches.select("request_id"), fetches)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         # Once as it is, and once for numbers as text.
         assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 2
+
+
+def test_a_requests_records_are_numbered_through_its_chosen_replies(spark):
+    # Made-up replies: a second attempt replaces the first, and a record without periods takes no row at the end.
+    record = '{"name": "X", "Jan 2024": "1"}'
+    bodies = [(1, 1, "a", 1, 200, None, f"[{record}]"), (2, 1, "a", 2, 200, None, f'[{record}, {record}, {{"name": "Y"}}]'),
+              (3, 1, "b", 1, 200, None, "{"), (4, 1, "c", 1, 200, None, f"[{record}]"), (4, 1, "c", 1, 200, None, f"[{record}]")]
+    parsed = parsed_replies(_fetches(spark, bodies))
+    assert parsed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["fetch_id"], r["chosen"], r["first_row"], r["records"] and len(r["records"])) for r in parsed.collect()) == [
+        (1, False, 0, None), (2, True, 0, 3), (3, True, 2, None), (4, True, 2, 1)]
+    cells, invalid = reply_cells(parsed)
+    assert [r["fetch_id"] for r in invalid.collect()] == [3]
+    assert sorted(r["row_order"] for r in dataset_cells(cells).collect()) == [0, 1, 2]
